@@ -161,3 +161,41 @@ FROM {m}_bars"""
     for m, drop in (("stock", "count(*) FILTER (WHERE date IS NULL)"),
                     ("forex", "0"),
                     ("crypto", "count(*) FILTER (WHERE date IS NULL)")))
+
+
+# Incremental builds ------------------------------------------------------------
+
+def load_cutoff(raw: DataFrame):
+    """Midpoint of the history's load times: a run before it saw the older loads."""
+    r = raw.agg(F.min("extracted_at").alias("a"), F.max("extracted_at").alias("b")).first()
+    return r.a + (r.b - r.a) / 2
+
+
+def _incremental(spark: SparkSession, data_dir: str, market: str, model: str) -> DataFrame:
+    from barforge.plans.incremental import two_runs
+    raw = read_raw(spark, data_dir, market)
+    return two_runs(raw, market, model, load_cutoff(raw), Workspace(spark))
+
+
+def incremental_dim_dates(spark: SparkSession, data_dir: str, market: str = "stock") -> DataFrame:
+    return _incremental(spark, data_dir, market, "dates")
+
+
+def incremental_dim_forex_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir, "forex", "prices")
+
+
+def incremental_dim_crypto_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir, "crypto", "prices")
+
+
+def incremental_fact_stock_trading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir, "stock", "fact")
+
+
+def incremental_fact_forex_trading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir, "forex", "fact")
+
+
+def incremental_fact_crypto_trading_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir, "crypto", "fact")
