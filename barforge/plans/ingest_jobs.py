@@ -199,3 +199,8 @@ def daily_ingest_append(spark: SparkSession, data_dir: str, market: str = "stock
     return ingest.daily_ingest_append(spark, saved, market, day,
                                       landing.ParquetLanding(ws.path("landing")),
                                       ws.path("exports"), path, ws)
+
+
+def day_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported file: market, trade date, arrival, line outcomes, exports."""
+    return day_files.day_file_inventory(read_table(spark, data_dir, "day_file_lines"))

@@ -90,25 +90,32 @@ def read_day_records(lines: DataFrame, market: str, day: str,
     return good_records(parsed)
 
 
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """Turn whole files (``value`` text plus ``_metadata``) into numbered lines:
+    path from ``exports/`` on, line number from 1, line text, modification
+    time.  A trailing newline does not make an extra line."""
+    rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?/(exports/)", "$1")
+    body = F.regexp_replace("value", r"\n$", "")
+    return (files.select(rel.alias("path"),
+                         F.col("_metadata.file_modification_time").alias("modified_at"),
+                         F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
+            .select("path", (F.col("_pos") + 1).cast("long").alias("line_number"),
+                    "line", "modified_at"))
+
+
+def files_glob(root: str) -> str:
+    """Every day file under ``root``: ``<root>/exports/<market>/<day>/<file>``."""
+    return f"{root.rstrip('/')}/exports/*/*/*"
+
+
 def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """Day-file lines read from NDJSON files under ``root``: path (relative to
-    ``root``), line number from 1, line text and file modification time.
+    """Day-file lines read from the NDJSON files under ``root``.
 
     Each file is read whole (``wholetext``) so lines keep their numbers; a day
-    file is one market-day, a bounded size.  A trailing newline does not make
-    an extra line.
+    file is one market-day, a bounded size.
     """
-    base = root.rstrip("/")
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(base)
-             .select(F.col("_metadata.file_path").alias("_full"),
-                     F.col("_metadata.file_modification_time").alias("modified_at"),
-                     F.regexp_replace("value", r"\n$", "").alias("value")))
-    rel = F.regexp_replace(F.col("_full"), r"^.*?/(exports/)", "$1")
-    return (files.select(rel.alias("path"), "modified_at",
-                         F.posexplode(F.split("value", "\n")).alias("_pos", "line"))
-            .select("path", (F.col("_pos") + 1).cast("long").alias("line_number"),
-                    "line", "modified_at"))
+    files = spark.read.option("wholetext", "true").text(files_glob(root))
+    return split_file_lines(files)
 
 
 def export_day(bars: DataFrame, root: str, market: str, day: str) -> str:
