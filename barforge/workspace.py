@@ -47,6 +47,7 @@ class Workspace:
         self.run_id = uuid.uuid4().hex[:16]
         self.root = f"{base}/barforge-run-{self.run_id}"
         self.buckets = default_buckets(spark)
+        self._names: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -60,6 +61,7 @@ class Workspace:
         ``bucket_by`` into this workspace's bucket count (for example, a
         projection of another bucketed table), so no shuffle is added.
         """
+        name = self._fresh(name)
         path = self.path(name)
         if bucket_by is None:
             writer = df.write.mode("error")
@@ -77,5 +79,11 @@ class Workspace:
            .saveAsTable(table))
         return self.spark.table(table)
 
+    def _fresh(self, name: str) -> str:
+        """``name``, or ``name_2``, ``name_3`` ... when the run already stored it."""
+        n = self._names.get(name, 0) + 1
+        self._names[name] = n
+        return name if n == 1 else f"{name}_{n}"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
