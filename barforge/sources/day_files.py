@@ -114,7 +114,7 @@ def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
     Each file is read whole (``wholetext``) so lines keep their numbers; a day
     file is one market-day, a bounded size.
     """
-    files = spark.read.option("wholetext", "true").text(files_glob(root))
+    files = spark.read.text(files_glob(root), wholetext=True)
     return split_file_lines(files)
 
 
