@@ -23,7 +23,9 @@ def dedupe_raw_history(raw: DataFrame) -> DataFrame:
     """One bar per (symbol, date): the most recently loaded copy.
 
     The latest ``extracted_at`` wins, then the largest ``request_id`` (NULL
-    lowest); remaining ties are whole-row copies and one is kept.  Rows with a
+    lowest); remaining ties are normally whole-row copies, and are otherwise
+    broken by the other columns in order (NULL lowest), so the kept row never
+    depends on the input order.  Rows with a
     NULL symbol or date cannot be matched and are kept unchanged, every copy.
     Running it on its own output changes nothing.
 
@@ -33,12 +35,17 @@ def dedupe_raw_history(raw: DataFrame) -> DataFrame:
     cols = [c for c in RAW_HISTORY_COLUMNS if c in raw.columns]
     keyed = raw.filter(F.col("symbol").isNotNull() & F.col("date").isNotNull())
     latest = (keyed.groupBy("symbol", "date")
-              .agg(F.max_by(F.struct(*cols), F.struct("extracted_at", "request_id")).alias("_bar"))
+              .agg(F.max_by(F.struct(*cols), F.struct(*_dedupe_order(cols))).alias("_bar"))
               .select("_bar.*"))
     unkeyed = raw.filter(F.col("symbol").isNull() | F.col("date").isNull())
     return latest.select(*cols).unionByName(unkeyed.select(*cols))
 
 
+def _dedupe_order(cols: list[str]) -> list[str]:
+    return ["extracted_at", "request_id"] + [c for c in cols
+                                              if c not in ("extracted_at", "request_id")]
+
+
 def reload_counts_by_date(raw: DataFrame, market: str) -> DataFrame:
     """Per trade date: rows, distinct symbols, distinct loads (request ids) and
     the first and last load time.  A day loaded once has as many rows as
@@ -136,8 +143,15 @@ GROUP BY symbol, date HAVING count(*) > 1
 
 DEDUPE_RAW_HISTORY_SQL = """
 SELECT * EXCLUDE (_rank) FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol, date
-                               ORDER BY extracted_at DESC, request_id DESC NULLS LAST) AS _rank
+  SELECT *, row_number() OVER (
+      PARTITION BY symbol, date
+      ORDER BY extracted_at DESC NULLS LAST, request_id DESC NULLS LAST,
+               symbol DESC NULLS LAST, trading_volume DESC NULLS LAST,
+               volume_weighted DESC NULLS LAST, open_price DESC NULLS LAST,
+               close_price DESC NULLS LAST, highest_price DESC NULLS LAST,
+               lowest_price DESC NULLS LAST, timestamp_unix DESC NULLS LAST,
+               number_of_transaction DESC NULLS LAST, date DESC NULLS LAST,
+               adjusted DESC NULLS LAST) AS _rank
   FROM {market}_bars WHERE symbol IS NOT NULL AND date IS NOT NULL)
 WHERE _rank = 1
 UNION ALL
