@@ -29,28 +29,44 @@ from pyspark.sql import functions as F
 FINGERPRINT = "_fp"
 OCCURRENCE = "_occ"
 
-# Separators for the fingerprint: unit separator between fields, NUL for NULL.
-_FIELD_SEP = "\u001f"
-_NULL_MARK = "\u0000"
-
-# Id width in hex characters: 128 bits of SHA-256, collision-free at 10^12 rows.
+# Id width in hex characters: 128 bits, collision-free in practice at 10^12 rows.
 ID_HEX_CHARS = 32
 
 # Above this many repeated fingerprints the copy lookup is shuffled, not broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def _null_pattern(cols: Sequence[Column]) -> Column:
+    """A bitmask of which columns are NULL; hashes skip NULLs, so without it
+    (NULL, 5) and (5, NULL) would hash alike."""
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(cols):
+        mask = mask + F.when(c.isNull(), F.lit(1 << (i % 62))).otherwise(F.lit(0))
+    return mask
+
+
+def _hash128(cols: Sequence[Column]) -> tuple[Column, Column]:
+    """Two 64-bit hashes with different salts: a 128-bit digest of ``cols``."""
+    pattern = _null_pattern(cols)
+    return (F.xxhash64(F.lit("h1"), pattern, *cols), F.xxhash64(F.lit("h2"), pattern, *cols))
+
+
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 256-bit hex digest of the values of ``columns``; NULL differs from every value."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit(_NULL_MARK)) for c in columns]
-    return F.sha2(F.concat_ws(_FIELD_SEP, *parts), 256)
+    """A 128-bit digest of the values of ``columns`` (a struct of two longs);
+    NULL differs from every value and types are hashed natively."""
+    h1, h2 = _hash128([F.col(c) for c in columns])
+    return F.struct(h1.alias("h1"), h2.alias("h2"))
+
+
+def _hex64(x: Column) -> Column:
+    return F.lpad(F.lower(F.hex(x)), 16, "0")
 
 
 def hashed_id(*parts: Column | str) -> Column:
     """A 32-hex-character id hashed from the given parts (literals or columns)."""
     cols = [F.lit(p) if isinstance(p, str) else p for p in parts]
-    cols = [F.coalesce(c.cast("string"), F.lit(_NULL_MARK)) for c in cols]
-    return F.substring(F.sha2(F.concat_ws("|", *cols), 256), 1, ID_HEX_CHARS)
+    h1, h2 = _hash128(cols)
+    return F.concat(_hex64(h1), _hex64(h2))
 
 
 def random_id() -> Column:
