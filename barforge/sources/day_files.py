@@ -28,6 +28,10 @@ LINE_RECORD = T.StructType(
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# A string-typed key followed by a value that is neither a string nor null.
+# from_json would turn such a value into text instead of rejecting it.
+NON_STRING_VALUE = r'"(symbol|request_id|date)"\s*:\s*[^"n\s]'
+
 LINE_COLUMNS = ("path", "line_number", "line", "modified_at")
 
 
@@ -54,8 +58,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     date_value = F.try_to_date(date_text, "yyyy-MM-dd")
     bad_date = date_text.isNotNull() & (~date_text.rlike(DATE_PATTERN) | date_value.isNull())
     status = (F.when(F.col("line") == "", F.lit("empty"))
-              .when(F.col("_rec").isNull() | F.col(f"_rec.{_CORRUPT}").isNotNull() | bad_date,
-                    F.lit("bad"))
+              .when(F.col("_rec").isNull() | F.col(f"_rec.{_CORRUPT}").isNotNull() | bad_date
+                    | F.col("line").rlike(NON_STRING_VALUE), F.lit("bad"))
               .otherwise(F.lit("good")))
     record = F.struct(*[(date_value if c == "date" else F.col(f"_rec.{c}")).alias(c)
                         for c in RAW_COLUMNS])

@@ -30,12 +30,14 @@ def test_response_classification(spark):
         (200, json.dumps({"request_id": "r4", "adjusted": False, "results": [None]})),
         (299, ok), (403, "<html>Forbidden</html>"), (429, ok), (500, ok),
         (200, ""),
+        (200, ok.replace('"T": "AAA"', '"T": 5')),
+        (200, ok.replace('"request_id": "r1"', '"request_id": 7')),
     ]
     got = {r.response_id: r.reason for r in
            responses.response_rejects(_responses(spark, cases)).collect()}
     assert got == {1: "no_results", 2: "no_results", 3: "malformed", 4: "malformed",
                    5: "malformed", 6: "http_status", 7: "http_status", 8: "http_status",
-                   9: "http_status", 10: "malformed"}
+                   9: "http_status", 10: "malformed", 11: "malformed", 12: "malformed"}
     bars = responses.flatten_responses(_responses(spark, cases)).collect()
     assert len(bars) == 1
     bar = bars[0]
@@ -90,18 +92,20 @@ def test_day_file_lines_parse_good_bad_and_empty(spark):
                        "timestamp_unix": 1704229200000, "number_of_transaction": 2.5,
                        "date": "2024-01-02", "request_id": "r", "adjusted": False, "otc": True})
     lines = [good, good[:30], "", good.replace('"2024-01-02"', '"2024/01/02"'),
-             good.replace('"adjusted": false', '"adjusted": "no"'), "[1, 2]"]
+             good.replace('"adjusted": false', '"adjusted": "no"'), "[1, 2]",
+             good.replace('"symbol": "AAA"', '"symbol": 5'),
+             good.replace('"request_id": "r"', '"request_id": null')]
     df = spark.createDataFrame([("exports/stock/2024-01-02/bars-x.json", i + 1, line, AT)
                                 for i, line in enumerate(lines)],
                                "path string, line_number long, line string, modified_at timestamp")
     parsed = day_files.parse_lines(df)
     assert [r.line_status for r in parsed.orderBy("line_number").collect()] == \
-        ["good", "bad", "empty", "bad", "bad", "bad"]
+        ["good", "bad", "empty", "bad", "bad", "bad", "bad", "good"]
     recs = day_files.good_records(parsed).collect()
     assert recs[0].date == DAY and recs[0].number_of_transaction == 2.5
     inv = day_files.day_file_inventory(df).first()
     assert (inv.market, inv.date, inv.lines, inv.good_lines, inv.bad_lines, inv.empty_lines,
-            inv.exports) == ("stock", DAY, 6, 1, 4, 1, 1)
+            inv.exports) == ("stock", DAY, 8, 2, 5, 1, 1)
 
 
 def test_export_round_trip_keeps_nulls_and_dates(spark, scratch):
