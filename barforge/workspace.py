@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints."""
-    root = spark.sparkContext.getCheckpointDir()
+    root = None
+    try:
+        sc = spark.sparkContext
+        root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) expose only the conf.
+        root = None
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can "
