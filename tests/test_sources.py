@@ -168,3 +168,16 @@ def test_jdbc_landing_hides_credentials():
     table = landing.JdbcLanding("jdbc:postgresql://db/x", "landing",
                                 {"user": "u", "password": "made-up-secret"})
     assert "made-up-secret" not in repr(table)
+
+
+def test_model_table_keeps_table_and_column_descriptions(spark, scratch):
+    from barforge.sources.model_tables import write_model_table
+    df = spark.createDataFrame([("AAA", 1.0)], "symbol string, avg_open_price double")
+    table = write_model_table(df, "doc_test_mart", f"{scratch}/mart", description="Made-up mart.")
+    assert table.count() == 1
+    cols = {c.name: c.description for c in spark.catalog.listColumns("doc_test_mart")}
+    assert cols["symbol"] == "Ticker symbol, compared exactly."
+    assert spark.catalog.getTable("doc_test_mart").description == "Made-up mart."
+    # a rebuild replaces the rows
+    write_model_table(df.limit(0), "doc_test_mart", f"{scratch}/mart2", description="Made-up mart.")
+    assert spark.table("doc_test_mart").count() == 0
