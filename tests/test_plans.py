@@ -11,7 +11,7 @@ from barforge.sources import raw_history, responses
 from barforge.streaming.day_files import DayFileIngest, run_day_file_ingest
 from barforge.streaming.responses import ResponseStream, run_response_stream
 from barforge.workspace import Workspace
-from tests.helpers import RESPONSE_DDL, body, golden_raw, golden_responses
+from tests.helpers import RESPONSE_DDL, golden_raw, golden_responses
 
 
 def _table(df):
