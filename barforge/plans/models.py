@@ -10,7 +10,7 @@ The models form a small graph::
 Each model is built the first time it is asked for and stored in the run's
 workspace, so every later model reads the same stored rows (and the same ids).
 Staging and the price dimension are bucketed on the bar id, so the fact and
-mart join them without a shuffle.
+mart join them without a shuffle and the id checks aggregate without one.
 """
 
 from __future__ import annotations
@@ -47,7 +47,9 @@ class MarketModels:
     @cached_property
     def prestaged(self) -> DataFrame:
         df = prestage(self.raw, self.spec, id_mode=self.id_mode, materialize=self._store_small)
-        return self.ws.store(df, self._name(self.spec.prestage_table), bucket_by="id")
+        # Only the collision probe reads pre-staging ids, and it shuffles the id
+        # column alone; bucketing here would shuffle whole rows to save that.
+        return self.ws.store(df, self._name(self.spec.prestage_table))
 
     @cached_property
     def staged(self) -> DataFrame:
