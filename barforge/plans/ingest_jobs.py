@@ -160,14 +160,19 @@ def daily_market_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                     storage, day, ws, raise_on_failure=False)
 
 
+# Days of catch-up run dates after the last trade date of the history.
+CATCH_UP_DAYS = 8
+
+
 def _history_span(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Run dates covering the raw histories: the day after the first trade
-    date to the day after the last."""
+    """Run dates from the day after the histories' first trade date to a week
+    past their last one."""
     span = None
     for m in MARKET_NAMES:
         part = read_raw(spark, data_dir, m).select("date")
         span = part if span is None else span.unionByName(part)
-    r = span.agg(F.date_add(F.min("date"), 1).alias("a"), F.date_add(F.max("date"), 1).alias("b")).first()
+    r = span.agg(F.date_add(F.min("date"), 1).alias("a"),
+                 F.date_add(F.max("date"), CATCH_UP_DAYS).alias("b")).first()
     return r.a.isoformat(), r.b.isoformat()
 
 
@@ -180,13 +185,22 @@ def backfill_trade_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_load_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch-up load of every missing trade date over the raw histories' span."""
+    """Catch-up load of every missing trade date over the raw histories' span.
+    The date-partitioned raw histories are created only if a date has bars."""
     ws = Workspace(spark)
     start, end = _history_span(spark, data_dir)
-    storage = _storage(spark, data_dir, ws)
-    return ingest.backfill_load_range(spark, read_table(spark, data_dir, "api_responses"),
-                                      read_table(spark, data_dir, "market_specs"),
-                                      storage, start, end, ws, raise_on_failure=False)
+    storage = ingest.Storage(raw_root=ws.path("raw"), rejects_path=ws.path("rejects"))
+
+    def create_histories() -> None:
+        for m in MARKET_NAMES:
+            raw_history.write_history(read_raw(spark, data_dir, m), storage.raw(m))
+
+    return ingest.backfill_load_range(
+        spark, read_table(spark, data_dir, "api_responses"),
+        read_table(spark, data_dir, "market_specs"), storage, start, end, ws,
+        raise_on_failure=False,
+        raw={m: read_raw(spark, data_dir, m) for m in MARKET_NAMES},
+        before_load=create_histories)
 
 
 def daily_ingest_append(spark: SparkSession, data_dir: str, market: str = "stock") -> DataFrame:
