@@ -65,7 +65,7 @@ def _landing_after_loads(spark: SparkSession, data_dir: str, market: str,
     landing table; each load with a chosen response replaces the table.
     Returns the landing table and the last day that replaced it."""
     saved = read_table(spark, data_dir, "api_responses").filter(F.col("market") == market)
-    classified = ws.store(responses.classify_responses(saved), f"{market}_responses")
+    classified = ws.store(responses.classify_responses(saved).drop("body"), f"{market}_responses")
     chosen = ws.store(responses.choose_responses(classified, require_bars=True),
                       f"{market}_chosen")
     table = landing.ParquetLanding(ws.path(f"{market}_landing"))
