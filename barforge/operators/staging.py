@@ -76,19 +76,28 @@ def rekey_collisions(staged: DataFrame, existing_ids: DataFrame, *, id_mode: str
             .drop("_clash"))
 
 
-def stage(prestaged: DataFrame, market: str | MarketSpec, *, id_mode: str = "hashed",
-          broadcast_rows: int | None = None) -> DataFrame:
-    """``stg_m``: every pre-staged row with a fresh id and a whole trade count.
-
-    The fresh id is derived from the row's pre-staging id (or drawn at random
-    in uuid mode), then re-keyed if it collides with a pre-staging id.
-    """
+def fresh_ids(prestaged: DataFrame, market: str | MarketSpec, *,
+              id_mode: str = "hashed") -> DataFrame:
+    """Every pre-staged row with a fresh id and a whole trade count, before
+    any collision check.  The fresh id is derived from the row's pre-staging
+    id, or drawn at random in uuid mode."""
     _check_mode(id_mode)
     spec = market_spec(market)
     fresh = (hashed_id(STAGE_SALT, spec.name, F.col("id")) if id_mode == "hashed"
              else random_id())
-    staged = (prestaged
-              .withColumn("id", fresh)
-              .withColumn("number_of_transaction", whole_count(F.col("number_of_transaction")))
-              .select(*STAGE_COLUMNS))
+    return (prestaged
+            .withColumn("id", fresh)
+            .withColumn("number_of_transaction", whole_count(F.col("number_of_transaction")))
+            .select(*STAGE_COLUMNS))
+
+
+def stage(prestaged: DataFrame, market: str | MarketSpec, *, id_mode: str = "hashed",
+          broadcast_rows: int | None = None) -> DataFrame:
+    """``stg_m``: every pre-staged row with a fresh id that equals no
+    pre-staging id, and a whole trade count.
+
+    With random ids, store the result of :func:`fresh_ids` before checking
+    collisions, so the checked ids are the stored ones.
+    """
+    staged = fresh_ids(prestaged, market, id_mode=id_mode)
     return rekey_collisions(staged, prestaged, id_mode=id_mode, broadcast_rows=broadcast_rows)

@@ -23,7 +23,7 @@ from barforge.markets import MarketSpec, market_spec
 from barforge.operators.dimensions import date_dimension, price_dimension
 from barforge.operators.facts import volume_fact
 from barforge.operators.marts import symbol_averages
-from barforge.operators.staging import prestage, stage
+from barforge.operators.staging import fresh_ids, prestage, rekey_collisions
 from barforge.workspace import Workspace
 
 
@@ -53,8 +53,15 @@ class MarketModels:
 
     @cached_property
     def staged(self) -> DataFrame:
-        df = stage(self.prestaged, self.spec, id_mode=self.id_mode)
-        return self.ws.store(df, self._name(self.spec.stage_table), bucket_by="id")
+        # Ids are stored once, then checked against pre-staging ids; the table is
+        # rewritten only in the rare case that an id collides.
+        name = self._name(self.spec.stage_table)
+        stored = self.ws.store(fresh_ids(self.prestaged, self.spec, id_mode=self.id_mode),
+                               name, bucket_by="id")
+        checked = rekey_collisions(stored, self.prestaged, id_mode=self.id_mode)
+        if checked is stored:
+            return stored
+        return self.ws.store(checked, f"{name}_rekeyed", bucket_by="id")
 
     @cached_property
     def dates(self) -> DataFrame:
