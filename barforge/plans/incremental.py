@@ -5,6 +5,12 @@ Ids are deterministic, so a bar seen by two runs gets the same staging id and
 the same price-row id in both, and the merge replaces it instead of adding it
 again: after any number of runs the table equals a single build over all
 rows.
+
+A bar's id depends only on its own values and on how many exact copies of it
+exist, and exact copies share their trade date.  So a later run over an
+append-only history only needs to rebuild the trade dates that received new
+rows: the price dimension and fact rows of every other date would come out
+identical and are kept by the merge.
 """
 
 from __future__ import annotations
@@ -39,9 +45,27 @@ def incremental_run(raw: DataFrame, market: str, model: str, ws: Workspace, *,
     return ws.store(merge_on_key(previous, built, key), name, bucket_by=bucket)
 
 
-def two_runs(raw: DataFrame, market: str, model: str, cutoff, ws: Workspace) -> DataFrame:
+def dates_with_new_rows(raw: DataFrame, cutoff) -> DataFrame:
+    """Rows of every trade date (NULL included) that has rows loaded at or
+    after ``cutoff``.  The changed dates are few and distinct, so they are
+    reduced before the semi-join."""
+    changed = (raw.filter(F.col("extracted_at") >= F.lit(cutoff))
+               .select(F.col("date").alias("_d")).distinct())
+    return raw.join(changed, raw["date"].eqNullSafe(changed["_d"]), "left_semi")
+
+
+def two_runs(raw: DataFrame, market: str, model: str, cutoff, ws: Workspace, *,
+             changed_dates_only: bool = True) -> DataFrame:
     """Run 1 sees the rows loaded before ``cutoff``; run 2 sees every row and
-    merges into what run 1 left.  Returns the table after run 2."""
+    merges into what run 1 left.  Returns the table after run 2.
+
+    With ``changed_dates_only`` run 2 rebuilds the price dimension and fact
+    only for the dates that received rows since ``cutoff`` (same result).  The
+    date dimension is always rebuilt in full: each run contributes its own
+    NULL-date row.
+    """
     first = incremental_run(raw.filter(F.col("extracted_at") < F.lit(cutoff)), market, model, ws,
                             previous=None, run="run1")
-    return incremental_run(raw, market, model, ws, previous=first, run="run2")
+    second_input = (dates_with_new_rows(raw, cutoff)
+                    if changed_dates_only and model != "dates" else raw)
+    return incremental_run(second_input, market, model, ws, previous=first, run="run2")

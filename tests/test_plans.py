@@ -74,10 +74,12 @@ def test_incremental_merge_equals_one_build(spark):
     cutoff = dt.datetime(2023, 11, 21, 12, 0)
     for market, model in (("forex", "prices"), ("stock", "fact"), ("crypto", "fact"),
                           ("stock", "dates")):
-        ws = Workspace(spark)
-        merged = incremental.two_runs(raw, market, model, cutoff, ws)
-        once = getattr(MarketModels(raw, market, ws, tag="once_"), model)
-        assert _table(merged) == _table(once.select(*merged.columns)), (market, model)
+        for changed_only in (True, False):
+            ws = Workspace(spark)
+            merged = incremental.two_runs(raw, market, model, cutoff, ws,
+                                          changed_dates_only=changed_only)
+            once = getattr(MarketModels(raw, market, ws, tag="once_"), model)
+            assert _table(merged) == _table(once.select(*merged.columns)), (market, model)
 
 
 def test_incremental_random_ids_reappend_history(spark):
