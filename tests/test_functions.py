@@ -83,3 +83,21 @@ def test_ids_do_not_depend_on_the_split(spark):
     many = ids(raw.repartition(7))
     assert one == many
     assert len({r[2] for r in one}) == 43
+
+
+def test_copy_numbers_are_one_to_k_for_any_split(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.sampled_from(["a", "b", "c", None]), min_size=1, max_size=30),
+           st.integers(min_value=1, max_value=6))
+    def check(values, parts):
+        df = spark.createDataFrame([(v,) for v in values], "v string").repartition(parts)
+        got = {}
+        for r in number_copies(df, ["v"]).collect():
+            got.setdefault(r.v, []).append(r._occ)
+        for v, occ in got.items():
+            assert sorted(occ) == list(range(1, values.count(v) + 1))
+
+    check()

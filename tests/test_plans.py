@@ -139,3 +139,31 @@ def test_response_stream_equals_batch_flatten(spark, scratch):
     assert _table(streamed) == _table(responses.flatten_responses(saved))
     assert [r.reason for r in spark.read.parquet(job.rejects_path).collect()] == ["http_status"]
     assert set(streamed.columns) >= set(RAW_COLUMNS)
+
+
+def test_two_daily_runs_equal_one_catch_up(spark, scratch):
+    saved = golden_responses(spark)
+    markets = responses.market_paths(spark)
+
+    def fresh_storage(name):
+        storage = ingest.Storage(raw_root=f"{scratch}/{name}/raw",
+                                 rejects_path=f"{scratch}/{name}/rejects")
+        for m in ("stock", "forex", "crypto"):
+            raw_history.write_history(golden_raw(spark).limit(0), storage.raw(m))
+        return storage
+
+    daily = fresh_storage("daily")
+    for day in ("2023-11-20", "2023-11-21"):
+        ingest.daily_market_load(spark, saved, markets, daily, day, Workspace(spark))
+    catch_up = fresh_storage("catch_up")
+    ingest.backfill_load_range(spark, saved, markets, catch_up, "2023-11-21", "2023-11-22",
+                               Workspace(spark))
+    for m in ("stock", "forex", "crypto"):
+        a = raw_history.read_history(spark, daily.raw(m))
+        b = raw_history.read_history(spark, catch_up.raw(m))
+        assert _table(a) == _table(b)
+    ws = Workspace(spark)
+    marts = [MarketModels(raw_history.read_history(spark, s.raw("stock")), "stock", ws).mart
+             for s in (daily, catch_up)]
+    assert _table(marts[0]) == _table(marts[1])
+    assert marts[0].count() == 3
