@@ -66,6 +66,9 @@ def two_runs(raw: DataFrame, market: str, model: str, cutoff, ws: Workspace, *,
     """
     first = incremental_run(raw.filter(F.col("extracted_at") < F.lit(cutoff)), market, model, ws,
                             previous=None, run="run1")
-    second_input = (dates_with_new_rows(raw, cutoff)
-                    if changed_dates_only and model != "dates" else raw)
+    second_input = raw
+    if changed_dates_only and model != "dates":
+        # The rows of the changed dates are stored once: the build scans its
+        # input several times, and the slice is small next to the history.
+        second_input = ws.store(dates_with_new_rows(raw, cutoff), f"run2_{market}_changed_rows")
     return incremental_run(second_input, market, model, ws, previous=first, run="run2")
