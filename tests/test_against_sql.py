@@ -68,3 +68,10 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     expected = _rows(con.execute(sql).fetchall())
     got = _rows(job(spark, data_dir).collect())
     assert got == expected
+
+
+def test_compaction_of_its_own_output_changes_nothing(spark, data_root):
+    from barforge.operators.history import dedupe_raw_history
+    once = reports.dedupe_raw_history(spark, f"{data_root}/odd")
+    twice = dedupe_raw_history(once)
+    assert _rows(once.collect()) == _rows(twice.collect())
