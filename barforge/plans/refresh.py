@@ -1,0 +1,87 @@
+"""Refresh a market's stored models after some trade dates were reloaded.
+
+A daily load replaces one trade date of the raw history; rebuilding every
+model from the whole history repeats work for all the other dates.  A bar's
+ids depend only on its own values and its copy number, and exact copies share
+their date, so the models of the untouched dates would come out identical.
+The refresh therefore rebuilds the models of the reloaded dates only, drops
+the rows the previous models held for them, and keeps everything else:
+
+* staging and pre-staging: previous rows of other dates + rebuilt rows;
+* price dimension and fact: previous rows whose bar is not of a reloaded date
+  + rebuilt rows (matched through the previous staging ids of those dates);
+* date dimension and mart: derived again from the refreshed tables (distinct
+  dates; one aggregate over the bucketed staging and price tables).
+
+The result equals a full rebuild over the new raw history.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barforge.markets import MarketSpec, market_spec
+from barforge.operators.dimensions import date_dimension
+from barforge.operators.joins import sized_side
+from barforge.operators.marts import symbol_averages
+from barforge.plans.models import MarketModels
+from barforge.workspace import Workspace
+
+
+@dataclass(frozen=True)
+class ModelTables:
+    """The stored models of one market."""
+
+    prestaged: DataFrame
+    staged: DataFrame
+    dates: DataFrame
+    prices: DataFrame
+    fact: DataFrame
+    mart: DataFrame
+
+    @classmethod
+    def of(cls, models: MarketModels) -> ModelTables:
+        return cls(models.prestaged, models.staged, models.dates, models.prices,
+                   models.fact, models.mart)
+
+
+def _on_dates(df: DataFrame, dates: DataFrame, how: str) -> DataFrame:
+    return df.join(dates, df["date"].eqNullSafe(dates["_d"]), how)
+
+
+def refresh_models(previous: ModelTables, raw: DataFrame, reloaded_dates: DataFrame,
+                   market: str | MarketSpec, ws: Workspace, *, tag: str = "refresh_",
+                   id_mode: str = "hashed") -> ModelTables:
+    """Models over ``raw`` (the history after the reload), given the models
+    ``previous`` built before it and the reloaded dates (column ``date``; a
+    NULL date counts as a date)."""
+    spec = market_spec(market)
+    changed = sized_side(ws.store(reloaded_dates.select(F.col("date").alias("_d")).distinct(),
+                                  f"{tag}{spec.name}_reloaded_dates"))
+    fresh = MarketModels(ws.store(_on_dates(raw, changed, "left_semi"),
+                                  f"{tag}{spec.name}_reloaded_rows"),
+                         spec, ws, id_mode=id_mode, tag=f"{tag}slice_")
+
+    def keep(df: DataFrame) -> DataFrame:
+        return _on_dates(df, changed, "left_anti").select(*df.columns)
+
+    prestaged = ws.store(keep(previous.prestaged).unionByName(fresh.prestaged),
+                         f"{tag}{spec.prestage_table}")
+    staged = ws.store(keep(previous.staged).unionByName(fresh.staged),
+                      f"{tag}{spec.stage_table}", bucket_by="id")
+    dates = ws.store(date_dimension(staged), f"{tag}{spec.dates_table}")
+
+    # Bars of the reloaded dates as the previous models knew them.
+    dropped = (_on_dates(previous.staged, changed, "left_semi")
+               .select(F.col("id").alias(spec.id_column)))
+    prices = ws.store(previous.prices.join(dropped, spec.id_column, "left_anti")
+                      .select(*previous.prices.columns).unionByName(fresh.prices),
+                      f"{tag}{spec.prices_table}", bucket_by=spec.id_column)
+    fact = ws.store(previous.fact.join(dropped, spec.id_column, "left_anti")
+                    .select(*previous.fact.columns).unionByName(fresh.fact),
+                    f"{tag}{spec.fact_table}")
+    mart = ws.store(symbol_averages(staged, prices, spec), f"{tag}{spec.mart_table}")
+    return ModelTables(prestaged, staged, dates, prices, fact, mart)

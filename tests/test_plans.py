@@ -167,3 +167,43 @@ def test_two_daily_runs_equal_one_catch_up(spark, scratch):
              for s in (daily, catch_up)]
     assert _table(marts[0]) == _table(marts[1])
     assert marts[0].count() == 3
+
+
+def test_refresh_after_reloading_a_day_equals_a_full_rebuild(spark):
+    from barforge.plans.refresh import ModelTables, refresh_models
+    raw = golden_raw(spark)
+    day2 = F.col("date") == F.lit("2023-11-21").cast("date")
+    # the reload of day 2 changes AAA's open, drops BBB and holds an exact copy of AAA
+    reloaded = (raw.filter(day2 & (F.col("symbol") == "AAA"))
+                .withColumn("open_price", F.lit(12.5))
+                .withColumn("request_id", F.lit("r2b")))
+    after = raw.filter(~day2).unionByName(reloaded).unionByName(reloaded)
+    dates = spark.createDataFrame([(dt.date(2023, 11, 21),)], "date date")
+    for market in ("stock", "forex", "crypto"):
+        ws = Workspace(spark)
+        before = ModelTables.of(MarketModels(raw, market, ws, tag="before_"))
+        refreshed = refresh_models(before, after, dates, market, ws)
+        full = MarketModels(after, market, ws, tag="full_")
+        for table in ("prestaged", "staged", "dates", "prices", "fact", "mart"):
+            got, want = getattr(refreshed, table), getattr(full, table)
+            assert _table(got.select(*want.columns)) == _table(want), (market, table)
+
+
+def test_daily_load_with_previous_models_refreshes_only_the_day(spark, scratch):
+    from barforge.plans.refresh import ModelTables
+    saved = golden_responses(spark)
+    markets = responses.market_paths(spark)
+    storage = ingest.Storage(raw_root=f"{scratch}/raw", rejects_path=f"{scratch}/rejects")
+    for m in ("stock", "forex", "crypto"):
+        raw_history.write_history(golden_raw(spark).limit(0), storage.raw(m))
+    ingest.daily_market_load(spark, saved, markets, storage, "2023-11-20", Workspace(spark))
+    ws = Workspace(spark)
+    previous = {m: ModelTables.of(MarketModels(raw_history.read_history(spark, storage.raw(m)),
+                                               m, ws, tag="prev_"))
+                for m in ("stock", "forex", "crypto")}
+    ingest.daily_market_load(spark, saved, markets, storage, "2023-11-21", ws,
+                             previous_models=previous)
+    after = raw_history.read_history(spark, storage.raw("stock"))
+    full = MarketModels(after, "stock", ws, tag="full_").mart
+    refreshed = ws.spark.read.parquet(ws.path("stock_refresh_agg_stock_avg"))
+    assert _table(refreshed) == _table(full)
