@@ -22,11 +22,6 @@ from barforge.schemas import RAW_BAR
 from barforge.sources.tables import read_raw, read_table
 from barforge.workspace import Workspace
 
-# Run dates of the default request plan.
-PLAN_START = "2024-12-01"
-PLAN_END = "2024-12-31"
-
-
 def _latest_date(df: DataFrame, column: str = "date") -> str | None:
     d = df.agg(F.max(column).alias("d")).first().d
     return None if d is None else d.isoformat()
@@ -45,9 +40,14 @@ def _storage(spark: SparkSession, data_dir: str, ws: Workspace,
     return storage
 
 
-def request_plan(spark: SparkSession, data_dir: str, start: str = PLAN_START,
-                 end: str = PLAN_END) -> DataFrame:
-    """One request path per market of market_specs and calendar date."""
+def request_plan(spark: SparkSession, data_dir: str, start: str | None = None,
+                 end: str | None = None) -> DataFrame:
+    """One request path per market of market_specs and calendar date, by
+    default for every date from the first to the last trade date of the raw
+    histories (a full re-fetch of the history)."""
+    if start is None or end is None:
+        first, last = _trade_date_span(spark, data_dir)
+        start, end = start or first, end or last
     return responses.request_plan(read_table(spark, data_dir, "market_specs"), start, end)
 
 
@@ -160,6 +160,16 @@ def daily_market_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                     storage, day, ws, raise_on_failure=False)
 
 
+def _trade_date_span(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """First and last trade date over the three raw histories."""
+    span = None
+    for m in MARKET_NAMES:
+        part = read_raw(spark, data_dir, m).select("date")
+        span = part if span is None else span.unionByName(part)
+    r = span.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    return r.a.isoformat(), r.b.isoformat()
+
+
 # Days of catch-up run dates after the last trade date of the history.
 CATCH_UP_DAYS = 8
 

@@ -101,6 +101,7 @@ def _write_file(root, rel, lines, when):
 
 
 def _record(symbol, day):
+    """A made-up day-file record."""
     return json.dumps({"symbol": symbol, "trading_volume": 1.0, "volume_weighted": 1.0,
                        "open_price": 1.0, "close_price": 1.0, "highest_price": 1.0,
                        "lowest_price": 1.0, "timestamp_unix": 1, "number_of_transaction": 1.0,

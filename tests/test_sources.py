@@ -19,6 +19,7 @@ def _responses(spark, cases):
 
 
 def test_response_classification(spark):
+    # made-up response bodies, including truncated and mistyped ones
     ok = body("r1", 1704229200000, [{"T": "AAA", "v": 1, "o": 2, "c": 3, "h": 4, "l": 1,
                                      "n": 2.5, "otc": True}])
     cases = [
@@ -87,6 +88,7 @@ def test_fetch_uses_bearer_token_and_keeps_it_out_of_rows(spark):
 
 
 def test_day_file_lines_parse_good_bad_and_empty(spark):
+    # a made-up bar record and corrupted variants of it
     good = json.dumps({"symbol": "AAA", "trading_volume": 1.0, "volume_weighted": None,
                        "open_price": 1, "close_price": 2, "highest_price": 3, "lowest_price": 1,
                        "timestamp_unix": 1704229200000, "number_of_transaction": 2.5,
@@ -165,6 +167,7 @@ def test_landing_is_replaced_per_load_and_read_by_day(spark, scratch):
 
 
 def test_jdbc_landing_hides_credentials():
+    # made-up connection details; nothing connects
     table = landing.JdbcLanding("jdbc:postgresql://db/x", "landing",
                                 {"user": "u", "password": "made-up-secret"})
     assert "made-up-secret" not in repr(table)
