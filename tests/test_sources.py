@@ -184,3 +184,18 @@ def test_model_table_keeps_table_and_column_descriptions(spark, scratch):
     # a rebuild replaces the rows
     write_model_table(df.limit(0), "doc_test_mart", f"{scratch}/mart2", description="Made-up mart.")
     assert spark.table("doc_test_mart").count() == 0
+
+
+def test_replace_day_keeps_a_stray_record_in_the_day_and_stays_idempotent(spark, scratch):
+    raw = golden_raw(spark)
+    path = f"{scratch}/raw/stock_bars"
+    raw_history.write_history(raw, path)
+    day2 = raw.filter(F.col("date") == F.lit("2023-11-21").cast("date")).select(*RAW_COLUMNS)
+    # one record of the day's file carries another date
+    stray = day2.limit(1).withColumn("date", F.lit("2023-11-05").cast("date"))
+    records = day2.unionByName(stray)
+    for _ in range(2):
+        raw_history.replace_day(records, path, "2023-11-21")
+        hist = raw_history.read_history(spark, path)
+        assert hist.count() == 6
+        assert hist.filter(F.col("date") == F.lit("2023-11-21").cast("date")).count() == 3
