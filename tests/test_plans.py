@@ -208,3 +208,23 @@ def test_daily_load_with_previous_models_refreshes_only_the_day(spark, scratch):
     full = MarketModels(after, "stock", ws, tag="full_").mart
     refreshed = ws.spark.read.parquet(ws.path("stock_refresh_agg_stock_avg"))
     assert _table(refreshed) == _table(full)
+
+
+def test_original_chain_appends_on_every_run(spark, scratch):
+    from barforge.sources.landing import ParquetLanding
+    saved = golden_responses(spark)
+    path = f"{scratch}/raw/stock_bars"
+    raw_history.write_history(golden_raw(spark).limit(0), path)
+    landing = ParquetLanding(f"{scratch}/landing")
+    for expected in (2, 4):
+        hist = ingest.daily_ingest_append(spark, saved, "stock", "2023-11-21", landing,
+                                          f"{scratch}/exports", path, Workspace(spark))
+        assert hist.count() == expected
+    assert landing.read(spark).count() == 2
+    # a later, well-formed response without bars is the chosen one: nothing is added
+    empty = spark.createDataFrame(
+        [(9, "stock", dt.date(2023, 11, 21), dt.datetime(2023, 11, 23), 200,
+          json.dumps({"request_id": "r9", "adjusted": False, "results": []}))], RESPONSE_DDL)
+    hist = ingest.daily_ingest_append(spark, saved.unionByName(empty), "stock", "2023-11-21",
+                                      landing, f"{scratch}/exports", path, Workspace(spark))
+    assert hist.count() == 4
