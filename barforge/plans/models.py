@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from barforge.markets import MarketSpec, market_spec
 from barforge.operators.dimensions import date_dimension, price_dimension
 from barforge.operators.facts import volume_fact
-from barforge.operators.marts import symbol_averages
+from barforge.operators.marts import symbol_averages, symbol_day_sums
 from barforge.operators.staging import fresh_ids, prestage, rekey_collisions
 from barforge.workspace import Workspace
 
@@ -78,6 +78,12 @@ class MarketModels:
         df = volume_fact(self.staged, self.dates, self.prices, self.spec)
         return self.ws.store(df, self._name(self.spec.fact_table))
 
+    @cached_property
+    def mart_sums(self) -> DataFrame:
+        """Per symbol-day sums behind the mart, kept for refreshes."""
+        df = symbol_day_sums(self.staged, self.prices, self.spec)
+        return self.ws.store(df, self._name(f"{self.spec.mart_table}_sums"))
+
     @cached_property
     def mart(self) -> DataFrame:
         df = symbol_averages(self.staged, self.prices, self.spec)

@@ -10,10 +10,12 @@ the rows the previous models held for them, and keeps everything else:
 * staging and pre-staging: previous rows of other dates + rebuilt rows;
 * price dimension and fact: previous rows whose bar is not of a reloaded date
   + rebuilt rows (matched through the previous staging ids of those dates);
-* date dimension and mart: derived again from the refreshed tables (distinct
-  dates; one aggregate over the bucketed staging and price tables).
+* date dimension: derived again from the refreshed staging (distinct dates);
+* mart: per symbol-day sums of the reloaded dates replace the previous ones,
+  and the mart is summed up from that small table instead of from all bars.
 
-The result equals a full rebuild over the new raw history.
+The result equals a full rebuild over the new raw history (the mart's means up
+to floating-point summation order).
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from barforge.markets import MarketSpec, market_spec
 from barforge.operators.dimensions import date_dimension
 from barforge.operators.joins import sized_side
-from barforge.operators.marts import symbol_averages
+from barforge.operators.marts import averages_from_sums
 from barforge.plans.models import MarketModels
 from barforge.workspace import Workspace
 
@@ -41,11 +43,12 @@ class ModelTables:
     prices: DataFrame
     fact: DataFrame
     mart: DataFrame
+    mart_sums: DataFrame
 
     @classmethod
     def of(cls, models: MarketModels) -> ModelTables:
         return cls(models.prestaged, models.staged, models.dates, models.prices,
-                   models.fact, models.mart)
+                   models.fact, models.mart, models.mart_sums)
 
 
 def _on_dates(df: DataFrame, dates: DataFrame, how: str) -> DataFrame:
@@ -83,5 +86,7 @@ def refresh_models(previous: ModelTables, raw: DataFrame, reloaded_dates: DataFr
     fact = ws.store(previous.fact.join(dropped, spec.id_column, "left_anti")
                     .select(*previous.fact.columns).unionByName(fresh.fact),
                     f"{tag}{spec.fact_table}")
-    mart = ws.store(symbol_averages(staged, prices, spec), f"{tag}{spec.mart_table}")
-    return ModelTables(prestaged, staged, dates, prices, fact, mart)
+    mart_sums = ws.store(keep(previous.mart_sums).unionByName(fresh.mart_sums),
+                         f"{tag}{spec.mart_table}_sums")
+    mart = ws.store(averages_from_sums(mart_sums), f"{tag}{spec.mart_table}")
+    return ModelTables(prestaged, staged, dates, prices, fact, mart, mart_sums)

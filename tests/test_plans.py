@@ -18,6 +18,12 @@ def _table(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
+def _close(df):
+    """Rows with doubles rounded: means summed in another order may differ in the last bits."""
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                   for r in df.collect()), key=str)
+
+
 def test_backfill_lists_weekday_trade_dates_not_loaded(spark):
     markets = responses.market_paths(spark)
     raw = golden_raw(spark)       # holds 2023-11-20 and 2023-11-21
@@ -187,7 +193,7 @@ def test_refresh_after_reloading_a_day_equals_a_full_rebuild(spark):
         full = MarketModels(after, market, ws, tag="full_")
         for table in ("prestaged", "staged", "dates", "prices", "fact", "mart"):
             got, want = getattr(refreshed, table), getattr(full, table)
-            assert _table(got.select(*want.columns)) == _table(want), (market, table)
+            assert _close(got.select(*want.columns)) == _close(want), (market, table)
 
 
 def test_daily_load_with_previous_models_refreshes_only_the_day(spark, scratch):
@@ -207,7 +213,7 @@ def test_daily_load_with_previous_models_refreshes_only_the_day(spark, scratch):
     after = raw_history.read_history(spark, storage.raw("stock"))
     full = MarketModels(after, "stock", ws, tag="full_").mart
     refreshed = ws.spark.read.parquet(ws.path("stock_refresh_agg_stock_avg"))
-    assert _table(refreshed) == _table(full)
+    assert _close(refreshed) == _close(full)
 
 
 def test_original_chain_appends_on_every_run(spark, scratch):
