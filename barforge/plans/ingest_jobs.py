@@ -177,13 +177,11 @@ CATCH_UP_DAYS = 8
 def _history_span(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Run dates from the day after the histories' first trade date to a week
     past their last one."""
-    span = None
-    for m in MARKET_NAMES:
-        part = read_raw(spark, data_dir, m).select("date")
-        span = part if span is None else span.unionByName(part)
-    r = span.agg(F.date_add(F.min("date"), 1).alias("a"),
-                 F.date_add(F.max("date"), CATCH_UP_DAYS).alias("b")).first()
-    return r.a.isoformat(), r.b.isoformat()
+    import datetime as dt
+    first, last = _trade_date_span(spark, data_dir)
+    start = dt.date.fromisoformat(first) + dt.timedelta(days=1)
+    end = dt.date.fromisoformat(last) + dt.timedelta(days=CATCH_UP_DAYS)
+    return start.isoformat(), end.isoformat()
 
 
 def backfill_trade_dates(spark: SparkSession, data_dir: str) -> DataFrame:
