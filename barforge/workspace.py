@@ -76,9 +76,12 @@ class Workspace:
             writer.parquet(path)
             return self.spark.read.parquet(path)
         table = f"barforge_{self.run_id}_{name}"
-        # One task per bucket: each task writes exactly one file of the bucketed table.
+        # Hash-partition on the bucket column into the shuffle partition count (the
+        # bucket count), so each bucket is written by one task.  Without an
+        # explicit count, AQE may merge small partitions into fewer tasks; a
+        # task then writes one file for each of its buckets.
         if not clustered:
-            df = df.repartition(self.buckets, bucket_by)
+            df = df.repartition(bucket_by)
         (df.write.mode("error").format("parquet")
            .bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
            .option("path", path)
