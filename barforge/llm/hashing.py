@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-# A fixed random 64-bit value for each byte; A-Z map to the values of a-z.
-BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
+# A fixed random 64-bit value for each byte; where case is folded, A-Z have those of a-z.
+_EXACT = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _EXACT[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[int, np.ndarray] = {}
@@ -43,10 +44,11 @@ def _power(base: int, n: int) -> np.ndarray:
     return have
 
 
-def prefix_hash(data: np.ndarray) -> np.ndarray:
+def prefix_hash(data: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """Running polynomial hash, from which ``span_hash`` takes any span's hash."""
+    values = _FOLDED if fold_case else _EXACT
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _power(_BASE, len(data))[:len(data)], out=out[1:])
+    np.cumsum(values[data] * _power(_BASE, len(data))[:len(data)], out=out[1:])
     return out
 
 
