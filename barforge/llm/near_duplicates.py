@@ -8,8 +8,9 @@ sharing a band meet in a bucket.
 
 A bucket proposes a star, each member with the bucket's smallest set, and a
 chain over the set sizes, never all pairs.  Pairs are confirmed on the full
-sets.  Members that this leaves in different components are then paired with
-each other, so no link is lost by the star.
+sets.  Members that this leaves in different components are then compared with
+each other by a sample of their signatures, block by block, and likely pairs are
+confirmed as well, so no link is lost by the star.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 64, 6
 BINS = BANDS * BAND_BINS
 SIMILARITY_PERCENT = 75
+SAMPLE_BINS = 128       # of a signature, a byte each, for a first look at a pair
+SAMPLE_SHARED = 72      # pairs at the threshold share 96 on average, and this many but for 1 in a million
+BLOCK_MEMBERS = 1000
 
 _EDGES = (np.arange(BINS, dtype=np.uint64) * np.uint64((1 << 64) // BINS))
 _TRIES = np.random.default_rng(7).integers(0, BINS, (8192, BINS), dtype=np.int16)
@@ -69,13 +73,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = [band_keys(np.stack(signatures[i:i + 256])).ravel()
                 for i in range(0, len(signatures), 256)]
         flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+        sampled = iter(signatures)
+        samples = [next(sampled)[::BINS // SAMPLE_BINS].astype(np.uint8).tobytes() if n else None for n in sizes]
         offsets = np.concatenate(([0], np.cumsum(np.array(sizes, int) > 0) * BANDS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array(sizes, pa.int64()),
             pa.array(np.array(one, np.uint64).view(np.int64)),
             pa.array(np.array(two, np.uint64).view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
-        ], ["id", "n_shingles", "set_1", "set_2", "bands"])
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(samples, pa.binary()),
+        ], ["id", "n_shingles", "set_1", "set_2", "bands", "sample"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,6 +109,22 @@ def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                  .select("a", "b"))
 
 
+def _likely_pairs(key: tuple, members: pa.Table) -> pa.Table:
+    """Pairs across components in a block of a bucket, or in two, whose samples agree enough."""
+    ids, n = members.column("id").to_numpy(), members.column("n_shingles").to_numpy()
+    component, block = members.column("component_id").to_numpy(), members.column("block").to_numpy()
+    sample = np.frombuffer(b"".join(members.column("sample").to_pylist()), np.uint8).reshape(len(ids), -1)
+    left, right = np.flatnonzero(block == key[1].as_py()), np.flatnonzero(block == key[2].as_py())
+    out = [np.zeros((0, 2), np.int64)]
+    for k in left:
+        other = right[(component[right] != component[k]) & (
+            100 * np.minimum(n[right], n[k]) >= SIMILARITY_PERCENT * np.maximum(n[right], n[k]))]
+        other = other[(sample[other] == sample[k]).sum(axis=1) >= SAMPLE_SHARED]
+        out.append(np.column_stack((np.maximum(ids[other], ids[k]), np.minimum(ids[other], ids[k]))))
+    a, b = np.unique(np.concatenate(out), axis=0).T
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
 def _alike_in_size(n: str, m: str) -> F.Column:
     """Sets whose sizes differ more cannot be similar enough."""
     return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
@@ -124,7 +146,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"),
                         F.col(text_column).alias("text"))
     sketches = ws.store(texts.mapInArrow(
-        _sketches, "id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>"),
+        _sketches, "id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>, "
+        "sample binary"),
         "sketches")
     # Texts with equal sets are one: the smallest id stands for all of them.
     stand_ins = ws.store(
@@ -153,21 +176,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     # Buckets that still span components: pair their members across these.
     placed = (buckets.select("key", "id", "n_shingles").join(joined, "id", "left")
                      .withColumn("component_id", F.coalesce("component_id", "id")))
-    split = placed.groupBy("key").agg(F.min("component_id").alias("low"),
-                                      F.max("component_id").alias("high")).where("low < high")
-    placed = ws.store(placed.join(split.select("key"), "key", "left_semi"), "split_buckets")
-    across = (placed.alias("x").join(placed.alias("y"), "key")
-              .where("x.component_id > y.component_id")
-              .where(_alike_in_size("x.n_shingles", "y.n_shingles"))
-              .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-              .distinct().join(pairs, ["a", "b"], "left_anti"))
+    split = (placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
+                                       F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+                   .where("low < high").select("key", "blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
+    members = (placed.join(split, "key").select("key", "id", "n_shingles", "component_id", block, other)
+                     .join(sketches.where("n_shingles > 0").select("id", "sample").dropDuplicates(["id"]), "id")
+                     .select("*", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+    across = (members.groupBy("key", "one", "two").applyInArrow(_likely_pairs, "a bigint, b bigint")
+                     .distinct().join(pairs, ["a", "b"], "left_anti"))
     more = ws.store(_confirmed(texts, ws.store(across, "pairs_across")), "confirmed_across")
     components = joined if more.isEmpty() else connected_components(ws, links.unionByName(more))
 
     stood_for = (stand_ins.join(components.withColumnRenamed("id", "stand_in"), "stand_in", "left")
                           .select("set_1", "set_2", "n_shingles",
                                   F.coalesce("component_id", "stand_in").alias("component_id")))
-    return (sketches.drop("bands").join(stood_for, ["set_1", "set_2", "n_shingles"], "left")
+    return (sketches.drop("bands", "sample").join(stood_for, ["set_1", "set_2", "n_shingles"], "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(False))))
