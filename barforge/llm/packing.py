@@ -26,6 +26,10 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 40_000
 CACHED_WORDS = 1_000_000
+_WORD_BYTES = np.zeros(256, bool)      # a full stop or comma after one of these starts a token
+_WORD_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_STOPS = np.zeros(256, bool)
+_STOPS[[44, 46]] = True
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -38,22 +42,31 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.clear()
 
-    def clear(self) -> None:
+    def clear(self, folded: bool = True) -> None:
+        self.folded = folded
         self.known: dict[int, int] = {}
         self.ids = np.full(1, END_ID, np.uint32)    # word 0 is the end of a document
         self.first = np.array([0, 1])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, each followed by the end id, and the texts' offsets in them."""
-        start, end, texts = word_spans(data, offsets)
-        words, one, each = np.unique(span_hash(prefix_hash(data, fold_case=False), start, end),
+        start, end, _ = word_spans(data, offsets)
+        cut = np.flatnonzero(_WORD_BYTES[data[:-1]] & _STOPS[data[1:]]) + 1
+        cut = np.setdiff1d(cut, offsets, assume_unique=False)
+        start, end = np.sort(np.concatenate((start, cut))), np.sort(np.concatenate((end, cut)))
+        texts = np.searchsorted(start, offsets)
+        # Case never matters but in the special tokens' own strings.
+        raw = data.tobytes()
+        fold_case = b"<|" not in raw
+        if fold_case != self.folded:
+            self.clear(fold_case)
+        words, one, each = np.unique(span_hash(prefix_hash(data, fold_case), start, end),
                                      return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
-            self.clear()
+            self.clear(fold_case)
         words = words.tolist()
         new = [k for k, h in enumerate(words) if h not in self.known]
         if new:
-            raw = data.tobytes()
             found = self.tokenizer.encode_batch_fast(
                 [raw[start[one[k]]:end[one[k]]].decode() for k in new], add_special_tokens=False)
             ids = [x.ids for x in found]
@@ -71,12 +84,23 @@ class WordTokens:
         return self.ids[place], ends[texts + np.arange(len(texts))]
 
 
+_word_tokens: dict[str, WordTokens] = {}
+
+
+def _tokens(tokenizer_json: str) -> WordTokens:
+    """The words that this worker process has met, in this task or an earlier one."""
+    if tokenizer_json not in _word_tokens:
+        _word_tokens.clear()
+        _word_tokens[tokenizer_json] = WordTokens(tokenizer_json)
+    return _word_tokens[tokenizer_json]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Each document's pieces of at most SEQUENCE_TOKENS ids (PIECES)."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(shared.value)
+        tokens = _tokens(shared.value)
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 ids, bounds = tokens.encode(data, offsets)

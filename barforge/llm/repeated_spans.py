@@ -43,7 +43,7 @@ def _smallest(key: np.ndarray, width: int) -> np.ndarray:
 
 
 def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first string, number of strings, hash, other hash, keys) of every region.
+    """(text, first string, number of strings, hash, other hash, fingerprint, keys) of every region.
 
     A region's bytes go from its first string's start to its last one's end.
     Two regions share a string only if they are equal or share a key.  A key
@@ -52,10 +52,11 @@ def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     if len(data) < LENGTH:
         none = np.zeros(0, np.int64)
-        return none, none, none, none, none, np.zeros((0, TIERS), np.int64)
+        return none, none, none, none, none, none, np.zeros((0, TIERS), np.int64)
     prefix = prefix_hash(data, fold_case=False)
     at = np.arange(len(data) - GRAM + 1)
-    owner = _smallest(span_hash(prefix, at, at + GRAM), LENGTH - GRAM + 1)
+    grams = span_hash(prefix, at, at + GRAM)
+    owner = _smallest(grams, LENGTH - GRAM + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(owner)]
     new = np.concatenate(([True], (owner[1:] != owner[:-1]) | (text[1:] != text[:-1])))
     low = np.flatnonzero(new)
@@ -70,18 +71,19 @@ def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         held = (anchor - high <= far) & (anchor - low >= near)
         start = (anchor - near)[held]
         keys[held, k] = mix(span_hash(prefix, start, start + CORE) + np.uint64(k + 1))
-    return text[low], low, high - low + 1, one.view(np.int64), two.view(np.int64), keys.view(np.int64)
+    return text[low], low, high - low + 1, one.view(np.int64), two.view(np.int64), grams[anchor].view(np.int64), \
+        keys.view(np.int64)
 
 
 def _find_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, data, offsets in text_chunks(batch.column("text")):
-            text, low, strings, one, two, keys = regions(data, offsets)
+            text, low, strings, one, two, fingerprint, keys = regions(data, offsets)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(low) + 1, dtype=np.int32) * TIERS), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row").take(pa.array(text + first)), pa.array((low - offsets[text]).astype(np.int32)),
-                 pa.array(strings.astype(np.int32)), pa.array(one), pa.array(two), lists],
-                ["row", "low", "strings", "hash_1", "hash_2", "keys"])
+                 pa.array(strings.astype(np.int32)), pa.array(one), pa.array(two), pa.array(fingerprint), lists],
+                ["row", "low", "strings", "hash_1", "hash_2", "fingerprint", "keys"])
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -278,24 +280,23 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
     texts = docs.select(F.xxhash64(F.col(id_column), text).alias("row"), F.col(id_column).cast("bigint").alias("id"),
                         text.alias("text"))
     found = ws.store(texts.select("row", "text").mapInArrow(
-        _find_regions, "row bigint, low int, strings int, hash_1 bigint, hash_2 bigint, keys array<bigint>"), "regions")
+        _find_regions, "row bigint, low int, strings int, hash_1 bigint, hash_2 bigint, "
+                      "fingerprint bigint, keys array<bigint>"), "regions")
     kind = ["hash_1", "hash_2"]
     copied = found.groupBy(kind).agg(F.count("*").alias("copies")).where("copies > 1").select(kind)
     whole = found.join(copied, kind, "left_semi").select("row", "low", F.col("strings").alias("n"))
 
-    keyed = found.select("row", "low", "strings", *kind, F.explode("keys").alias("key")).where("key <> 0")
+    keyed = found.select("row", "low", "strings", "fingerprint", *kind, F.explode("keys").alias("key")).where("key <> 0")
     mixed = keyed.groupBy("key").agg(F.min("hash_1").alias("a"), F.max("hash_1").alias("b")).where("a < b").select("key")
-    variants = ws.store(keyed.join(mixed, "key", "left_semi").dropDuplicates(["key", *kind]), "variants")
+    variants = ws.store(keyed.join(mixed, "key", "left_semi").dropDuplicates(kind), "variants")
     shards = variants.count() // SHARD_REGIONS + 1
     sources = texts.select("row", "text").dropDuplicates(["row"]) if _repeated_rows(texts) else texts.select("row", "text")
-    # A shard holds a region once, whatever keys bring it there.
-    members = (variants.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-                       .select("shard", *kind, "row", "low", "strings").dropDuplicates(["shard", *kind]))
-    parts = (members.join(sources, "row")
+    parts = (variants.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), F.lit(shards)))
+                     .join(sources, "row")
                      .select("shard", *kind,
                              F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.col("strings") + LENGTH - 1).alias("bytes"))
                      .groupBy("shard").applyInArrow(_compare, "hash_1 bigint, hash_2 bigint, from int, n int"))
-    part = (found.drop("keys").join(ws.store(parts.distinct(), "shared_strings"), kind)
+    part = (found.drop("keys", "fingerprint").join(ws.store(parts.distinct(), "shared_strings"), kind)
                  .select("row", (F.col("low") + F.col("from")).alias("low"), "n"))
     runs = (whole.unionByName(part).groupBy("row").agg(F.collect_list(F.struct("low", "n")).alias("runs")))
     return (texts.join(runs, "row", "left").select("id", "text", "runs")
