@@ -31,7 +31,7 @@ def daily_bars(trades: DataFrame, market: str) -> DataFrame:
     Every aggregate (``min_by``/``max_by`` included) is partial per task, so a
     very active symbol-day is reduced before the shuffle.
     """
-    t = trades.select(*TRADE_COLUMNS).dropna()
+    t = trades.select(*TRADE_COLUMNS).where(" and ".join(f"{c} is not null" for c in TRADE_COLUMNS))
     order = F.struct("ts", "seq", "price")
     bars = (t.withColumn("date", F.to_date("ts"))
             .groupBy("symbol", "date")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.markets import market_spec
+from barforge.operators.joins import sized_side
 from barforge.operators.upsert import check_unique_keys, merge_on_key
 from barforge.plans.models import MarketModels
 from barforge.workspace import Workspace
@@ -47,10 +48,10 @@ def incremental_run(raw: DataFrame, market: str, model: str, ws: Workspace, *,
 
 def dates_with_new_rows(raw: DataFrame, cutoff) -> DataFrame:
     """Rows of every trade date (NULL included) that has rows loaded at or
-    after ``cutoff``.  The changed dates are few and distinct, so they are
-    reduced before the semi-join."""
-    changed = (raw.filter(F.col("extracted_at") >= F.lit(cutoff))
-               .select(F.col("date").alias("_d")).distinct())
+    after ``cutoff``.  The changed dates are few and distinct: once their number
+    is checked they are broadcast, and the history is not shuffled."""
+    changed = sized_side(raw.filter(F.col("extracted_at") >= F.lit(cutoff))
+                         .select(F.col("date").alias("_d")).distinct())
     return raw.join(changed, raw["date"].eqNullSafe(changed["_d"]), "left_semi")
 
 

@@ -109,8 +109,9 @@ def build_market_models(spark: SparkSession, data_dir: str, market: str = "stock
 
 
 def check_contract(spark: SparkSession, data_dir: str, *,
-                   raise_on_violation: bool = False) -> DataFrame:
-    """Declared types and key constraints of the three staged tables."""
+                   raise_on_violation: bool = True) -> DataFrame:
+    """Declared types and key constraints of the three staged tables.  A
+    violation fails the run once the result is stored."""
     ws = Workspace(spark)
     parts = []
     for m in MARKET_NAMES:

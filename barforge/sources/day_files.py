@@ -48,6 +48,24 @@ def path_date(path: Column) -> Column:
     return F.try_to_date(F.split(path, "/").getItem(2), "yyyy-MM-dd")
 
 
+def one_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.  ``from_json`` alone
+    stops reading after the first object."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<request_id:string>>",
+                        {"allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
+
+
+def has_non_finite(record: Column, fields: T.StructType) -> Column:
+    """Whether a number of a parsed record is NaN or infinite, which JSON numbers never are."""
+    out = F.lit(False)
+    for f in fields:
+        if isinstance(f.dataType, T.DoubleType):
+            x = record[f.name]
+            out = out | F.coalesce(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(False))
+    return out
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``record`` (the parsed raw bar, date as a date) and ``line_status``
     (``good``, ``bad`` or ``empty``) to a DataFrame with a ``line`` column."""
@@ -59,7 +77,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     bad_date = date_text.isNotNull() & (~date_text.rlike(DATE_PATTERN) | date_value.isNull())
     status = (F.when(F.col("line") == "", F.lit("empty"))
               .when(F.col("_rec").isNull() | F.col(f"_rec.{_CORRUPT}").isNotNull() | bad_date
-                    | F.col("line").rlike(NON_STRING_VALUE), F.lit("bad"))
+                    | F.col("line").rlike(NON_STRING_VALUE) | ~one_json_object(F.col("line"))
+                    | has_non_finite(F.col("_rec"), LINE_RECORD), F.lit("bad"))
               .otherwise(F.lit("good")))
     record = F.struct(*[(date_value if c == "date" else F.col(f"_rec.{c}")).alias(c)
                         for c in RAW_COLUMNS])
@@ -99,7 +118,7 @@ def split_file_lines(files: DataFrame) -> DataFrame:
     path from ``exports/`` on, line number from 1, line text, modification
     time.  A trailing newline does not make an extra line."""
     rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?/(exports/)", "$1")
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     return (files.select(rel.alias("path"),
                          F.col("_metadata.file_modification_time").alias("modified_at"),
                          F.posexplode(F.split(body, "\n")).alias("_pos", "line"))

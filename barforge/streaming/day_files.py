@@ -37,10 +37,16 @@ class DayFileIngest:
     checkpoint: str
 
 
+# Files that arrive late are taken however old they are.
+MAX_FILE_AGE = "36500d"
+
+
 def day_file_line_stream(spark: SparkSession, root: str, *,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of day files as they arrive under ``root``, oldest files first."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    # Without a long age limit, the source passes over files older than a week.
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return split_file_lines(reader.load(files_glob(root)))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barforge.schemas import RAW_COLUMNS
 from barforge.sources.responses import classify_responses, explode_bars
+from barforge.streaming.day_files import MAX_FILE_AGE
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("market", T.StringType()),
@@ -41,7 +42,7 @@ class ResponseStream:
 def response_stream(spark: SparkSession, source: str, *,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Saved responses as they arrive, oldest files first."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
+    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barforge.plans import incremental, ingest
@@ -72,6 +73,27 @@ def test_backfill_loads_missing_days_once_and_resumes(spark, scratch):
     assert raw_history.read_history(spark, storage.raw("stock")).count() == 5
 
 
+def test_backfill_rebuilds_after_a_stop_between_load_and_rebuild(spark, scratch, monkeypatch):
+    storage = ingest.Storage(raw_root=f"{scratch}/raw", rejects_path=f"{scratch}/rejects")
+    for m in ("stock", "forex", "crypto"):
+        raw_history.write_history(golden_raw(spark).limit(0), storage.raw(m))
+    markets = responses.market_paths(spark).filter(F.col("market") == "stock")
+    rebuilds = []
+
+    def rebuild(*args, **options):
+        rebuilds.append(args)
+        if len(rebuilds) == 1:
+            raise InterruptedError("stopped")
+
+    monkeypatch.setattr(ingest, "rebuild_and_test", rebuild)
+    run = lambda: ingest.backfill_load_range(spark, golden_responses(spark), markets, storage,
+                                             "2023-11-21", "2023-11-22", Workspace(spark))
+    with pytest.raises(InterruptedError):
+        run()
+    assert run().count() == 0 and len(rebuilds) == 2    # nothing to load, but to rebuild
+    assert run().count() == 0 and len(rebuilds) == 2
+
+
 def test_incremental_merge_equals_one_build(spark):
     raw = golden_raw(spark).withColumn(
         "extracted_at", F.when(F.col("date") == F.lit("2023-11-20").cast("date"),
@@ -126,10 +148,14 @@ def test_day_file_stream_takes_each_file_once_across_restarts(spark, scratch):
     # a re-export of the stock day is a new file and loads again
     _write_file(src, "exports/stock/2024-01-02/bars-c.json", [_record("AAA", "2024-01-02")],
                 1_700_000_200)
+    # a late file, a month older than those taken before
+    _write_file(src, "exports/stock/2023-12-01/bars-d.json", [_record("AAA", "2023-12-01")],
+                1_700_000_000 - 30 * 86_400)
     final = run_day_file_ingest(spark, job, max_files_per_trigger=1)
     assert sorted((r.market, r.path[-11:], r.line_number) for r in final.collect()) == [
-        ("forex", "bars-b.json", 1), ("stock", "bars-a.json", 1), ("stock", "bars-c.json", 1)]
-    assert run_day_file_ingest(spark, job).count() == 3
+        ("forex", "bars-b.json", 1), ("stock", "bars-a.json", 1), ("stock", "bars-c.json", 1),
+        ("stock", "bars-d.json", 1)]
+    assert run_day_file_ingest(spark, job).count() == 4
     quarantine = spark.read.parquet(job.quarantine_path).collect()
     assert [(q.line_number, q.text) for q in quarantine] == [(2, "{truncated")]
 

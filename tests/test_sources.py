@@ -33,12 +33,15 @@ def test_response_classification(spark):
         (200, ""),
         (200, ok.replace('"T": "AAA"', '"T": 5')),
         (200, ok.replace('"request_id": "r1"', '"request_id": 7')),
+        (200, ok + " tail"), (200, ok + ok), (200, f"{ok},{ok}"),
+        (200, ok.replace('"v": 1', '"v": NaN')), (200, ok.replace('"v": 1', '"v": "NaN"')),
     ]
     got = {r.response_id: r.reason for r in
            responses.response_rejects(_responses(spark, cases)).collect()}
     assert got == {1: "no_results", 2: "no_results", 3: "malformed", 4: "malformed",
                    5: "malformed", 6: "http_status", 7: "http_status", 8: "http_status",
-                   9: "http_status", 10: "malformed", 11: "malformed", 12: "malformed"}
+                   9: "http_status", 10: "malformed", 11: "malformed", 12: "malformed",
+                   **{k: "malformed" for k in range(13, 18)}}
     bars = responses.flatten_responses(_responses(spark, cases)).collect()
     assert len(bars) == 1
     bar = bars[0]
@@ -96,18 +99,20 @@ def test_day_file_lines_parse_good_bad_and_empty(spark):
     lines = [good, good[:30], "", good.replace('"2024-01-02"', '"2024/01/02"'),
              good.replace('"adjusted": false', '"adjusted": "no"'), "[1, 2]",
              good.replace('"symbol": "AAA"', '"symbol": 5'),
-             good.replace('"request_id": "r"', '"request_id": null')]
+             good.replace('"request_id": "r"', '"request_id": null'),
+             good + good, good + " tail", good.replace('"open_price": 1', '"open_price": NaN'),
+             good.replace('"open_price": 1', '"open_price": "NaN"')]
     df = spark.createDataFrame([("exports/stock/2024-01-02/bars-x.json", i + 1, line, AT)
                                 for i, line in enumerate(lines)],
                                "path string, line_number long, line string, modified_at timestamp")
     parsed = day_files.parse_lines(df)
     assert [r.line_status for r in parsed.orderBy("line_number").collect()] == \
-        ["good", "bad", "empty", "bad", "bad", "bad", "bad", "good"]
+        ["good", "bad", "empty", "bad", "bad", "bad", "bad", "good"] + ["bad"] * 4
     recs = day_files.good_records(parsed).collect()
     assert recs[0].date == DAY and recs[0].number_of_transaction == 2.5
     inv = day_files.day_file_inventory(df).first()
     assert (inv.market, inv.date, inv.lines, inv.good_lines, inv.bad_lines, inv.empty_lines,
-            inv.exports) == ("stock", DAY, 8, 2, 5, 1, 1)
+            inv.exports) == ("stock", DAY, 12, 2, 9, 1, 1)
 
 
 def test_export_round_trip_keeps_nulls_and_dates(spark, scratch):
