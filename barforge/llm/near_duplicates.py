@@ -30,8 +30,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 64, 6
 BINS = BANDS * BAND_BINS
 SIMILARITY_PERCENT = 75
-SAMPLE_BINS = 128       # of a signature, a byte each, for a first look at a pair
-SAMPLE_SHARED = 72      # pairs at the threshold share 96 on average, and this many but for 1 in a million
+SAMPLE_BINS = BINS      # of a signature, a byte each, for a first look at a pair
+SAMPLE_SHARED = 246     # pairs at the threshold share 288 on average, and this many but for 1 in a million
 BLOCK_MEMBERS = 1000
 
 _EDGES = (np.arange(BINS, dtype=np.uint64) * np.uint64((1 << 64) // BINS))
