@@ -6,11 +6,11 @@ borrows from a bin that a fixed random sequence of tries finds, so equal bins
 stay as likely as the sets' similarity.  Runs of bins form bands, and texts
 sharing a band meet in a bucket.
 
-A bucket proposes a star, each member with the bucket's smallest set, and a
-chain over the set sizes, never all pairs.  Pairs are confirmed on the full
-sets.  Members that this leaves in different components are then compared with
-each other by a sample of their signatures, block by block, and likely pairs are
-confirmed as well, so no link is lost by the star.
+A bucket's smallest id is its hub, and each text is paired with the few hubs that
+share most bands with it: stars, never all pairs.  Pairs are confirmed on the
+full sets.  Members of a bucket that this leaves outside its main component are
+then compared with all others there by their signatures, block by block, and
+likely pairs are confirmed as well, so no link is lost by the stars.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 64, 6
 BINS = BANDS * BAND_BINS
 SIMILARITY_PERCENT = 75
-SAMPLE_BINS = BINS      # of a signature, a byte each, for a first look at a pair
-SAMPLE_SHARED = 246     # pairs at the threshold share 288 on average, and this many but for 1 in a million
+SHARED_BINS = 246       # pairs at the threshold share 288 on average, and this many but for 1 in a million
+SMALL_SET = 1024        # sets up to this size are compared as a whole before a pair is emitted
 BLOCK_MEMBERS = 1000
+HUBS = 3                # pairs that a text proposes at first
 
 _EDGES = (np.arange(BINS, dtype=np.uint64) * np.uint64((1 << 64) // BINS))
 _TRIES = np.random.default_rng(7).integers(0, BINS, (8192, BINS), dtype=np.int16)
@@ -73,15 +74,27 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = [band_keys(np.stack(signatures[i:i + 256])).ravel()
                 for i in range(0, len(signatures), 256)]
         flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-        sampled = iter(signatures)
-        samples = [next(sampled)[::BINS // SAMPLE_BINS].astype(np.uint8).tobytes() if n else None for n in sizes]
         offsets = np.concatenate(([0], np.cumsum(np.array(sizes, int) > 0) * BANDS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array(sizes, pa.int64()),
             pa.array(np.array(one, np.uint64).view(np.int64)),
             pa.array(np.array(two, np.uint64).view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)), pa.array(samples, pa.binary()),
-        ], ["id", "n_shingles", "set_1", "set_2", "bands", "sample"])
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+        ], ["id", "n_shingles", "set_1", "set_2", "bands"])
+
+
+def _looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What blocks of texts are compared by: a byte of each bin, and 32 bits of each hash of a small set."""
+    for batch in batches:
+        own = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
+        ids = batch.column("id").filter(pa.array([len(x) > 0 for x in own], pa.bool_()))
+        own = [x for x in own if len(x)]
+        yield pa.RecordBatch.from_arrays([
+            ids, pa.array([len(x) for x in own], pa.int64()),
+            pa.array([signature(x).astype(np.uint8).tobytes() for x in own], pa.binary()),
+            pa.array([np.sort(x.astype(np.uint32)).tobytes() if len(x) <= SMALL_SET else None for x in own],
+                     pa.binary()),
+        ], ["id", "n_shingles", "bins", "hashes"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,25 +122,72 @@ def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                  .select("a", "b"))
 
 
-def _likely_pairs(key: tuple, members: pa.Table) -> pa.Table:
-    """Pairs across components in a block of a bucket, or in two, whose samples agree enough."""
+def _similar(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two sorted sets are similar enough; equal cut hashes can only add to that."""
+    at = np.minimum(np.searchsorted(two, one), len(two) - 1)
+    common = np.count_nonzero(two[at] == one)
+    return 100 * common >= SIMILARITY_PERCENT * (len(one) + len(two) - common)
+
+
+def _likely_pairs(members: pa.Table, best_only: bool) -> pa.Table:
+    """Pairs of an asking member and one of another component whose signatures agree enough.
+
+    With ``best_only``, each asking member gives its most similar partner of each component.
+    """
+    asks = members.column("asks").to_numpy(zero_copy_only=False)
     ids, n = members.column("id").to_numpy(), members.column("n_shingles").to_numpy()
-    component, block = members.column("component_id").to_numpy(), members.column("block").to_numpy()
-    sample = np.frombuffer(b"".join(members.column("sample").to_pylist()), np.uint8).reshape(len(ids), -1)
-    left, right = np.flatnonzero(block == key[1].as_py()), np.flatnonzero(block == key[2].as_py())
+    component = members.column("component_id").to_numpy()
+    bins = np.frombuffer(b"".join(members.column("bins").to_pylist()), np.uint8).reshape(len(ids), -1)
+    hashes = [np.frombuffer(x, np.uint32) if x else None for x in members.column("hashes").to_pylist()]
+    told = np.flatnonzero(~asks)
     out = [np.zeros((0, 2), np.int64)]
-    for k in left:
-        other = right[(component[right] != component[k]) & (
-            100 * np.minimum(n[right], n[k]) >= SIMILARITY_PERCENT * np.maximum(n[right], n[k]))]
-        other = other[(sample[other] == sample[k]).sum(axis=1) >= SAMPLE_SHARED]
+    for k in np.flatnonzero(asks):
+        other = told[(component[told] != component[k]) & (
+            100 * np.minimum(n[told], n[k]) >= SIMILARITY_PERCENT * np.maximum(n[told], n[k]))]
+        shared = (bins[other] == bins[k]).sum(axis=1)
+        other, shared = other[shared >= SHARED_BINS], shared[shared >= SHARED_BINS]
+        if hashes[k] is not None and len(other):
+            whole = [hashes[x] is None or _similar(hashes[x], hashes[k]) for x in other]
+            other, shared = other[whole], shared[whole]
+        if best_only and len(other):
+            order = np.lexsort((-shared, component[other]))
+            own = component[other][order]
+            other = other[order[np.concatenate(([True], own[1:] != own[:-1]))]]
         out.append(np.column_stack((np.maximum(ids[other], ids[k]), np.minimum(ids[other], ids[k]))))
     a, b = np.unique(np.concatenate(out), axis=0).T
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
-def _alike_in_size(n: str, m: str) -> F.Column:
-    """Sets whose sizes differ more cannot be similar enough."""
-    return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
+def _split_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that span components, and how many blocks these take."""
+    placed = (buckets.select("key", "id").join(components, "id", "left")
+                     .withColumn("component_id", F.coalesce("component_id", "id")))
+    split = (placed.groupBy("key", "component_id").agg(F.count("*").alias("n"))
+                   .groupBy("key").agg(F.max_by("component_id", "n").alias("main"), F.count("*").alias("parts"),
+                                       F.sum("n").alias("members"), F.max("n").alias("in_main"))
+                   .where("parts > 1")
+                   .select("key", "main", F.ceil(F.col("members") / BLOCK_MEMBERS).alias("rows"),
+                           F.ceil((F.col("members") - F.col("in_main")) / BLOCK_MEMBERS).alias("columns")))
+    return placed.join(split, "key")
+
+
+def _pairs_across(split: DataFrame, looks: DataFrame, best_only: bool) -> DataFrame:
+    """Likely pairs (a, b) that share a bucket but no component.
+
+    In each bucket, the members outside its most frequent component ask all
+    others, in blocks of about BLOCK_MEMBERS on either side.
+    """
+    members = split.join(looks, "id")
+    columns = ["key", "id", "n_shingles", "component_id", "bins", "hashes"]
+
+    def dealt(own: str, others: str) -> list[F.Column]:
+        return [F.pmod(F.xxhash64("id"), own).alias(own[:-1]),
+                F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1)).alias(others[:-1])]
+
+    told = members.select(*columns, F.lit(False).alias("asks"), *dealt("rows", "columns"))
+    asking = members.where("component_id <> main").select(*columns, F.lit(True).alias("asks"), *dealt("columns", "rows"))
+    return (told.unionByName(asking).groupBy("key", "row", "column")
+                .applyInArrow(lambda table: _likely_pairs(table, best_only), "a bigint, b bigint").distinct())
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",
@@ -146,53 +206,46 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"),
                         F.col(text_column).alias("text"))
     sketches = ws.store(texts.mapInArrow(
-        _sketches, "id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>, "
-        "sample binary"),
+        _sketches, "id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>"),
         "sketches")
     # Texts with equal sets are one: the smallest id stands for all of them.
     stand_ins = ws.store(
         sketches.where("n_shingles > 0 and id is not null")
                 .groupBy("set_1", "set_2", "n_shingles").agg(F.min("id").alias("stand_in")), "sets")
-    by_key = Window.partitionBy("key").orderBy("n_shingles", "id")
-    buckets = ws.store(
-        sketches.join(stand_ins.select(F.col("stand_in").alias("id"), "set_1", "set_2"),
-                      ["id", "set_1", "set_2"], "left_semi")
-                .select("id", "n_shingles", F.explode("bands").alias("key"))
-                .select("*", F.first("id").over(by_key).alias("hub"),
-                        F.lag("id").over(by_key).alias("before"),
-                        F.lag("n_shingles").over(by_key).alias("n_before"),
-                        F.first("n_shingles").over(by_key).alias("n_hub"),
-                        F.lead("id").over(by_key).alias("after"))
-                .where("before is not null or after is not null").drop("after"), "buckets")
+    members = (sketches.join(stand_ins.select(F.col("stand_in").alias("id"), "set_1", "set_2"),
+                             ["id", "set_1", "set_2"], "left_semi")
+                       .select("id", F.explode("bands").alias("key")))
+    hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = ws.store(members.join(hubs, "key"), "buckets")
+    # The hubs that share most bands with a text are likely the most similar.
+    by_bands = Window.partitionBy("id").orderBy(F.desc("bands"), "hub")     # at most BANDS rows each
     pairs = ws.store(
-        buckets.where(_alike_in_size("n_shingles", "n_hub")).select("id", F.col("hub").alias("other"))
-               .unionByName(buckets.where(_alike_in_size("n_shingles", "n_before"))
-                                   .select("id", F.col("before").alias("other")))
-               .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
-               .where("a > b").distinct(), "pairs")
+        buckets.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("bands"))
+               .withColumn("place", F.row_number().over(by_bands)).where(F.col("place") <= HUBS)
+               .select(F.col("id").alias("a"), F.col("hub").alias("b")), "pairs")
     links = ws.store(_confirmed(texts, pairs), "confirmed")
-    joined = connected_components(ws, links)
+    components = connected_components(ws, links)
 
-    # Buckets that still span components: pair their members across these.
-    placed = (buckets.select("key", "id", "n_shingles").join(joined, "id", "left")
-                     .withColumn("component_id", F.coalesce("component_id", "id")))
-    split = (placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                                       F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
-                   .where("low < high").select("key", "blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    members = (placed.join(split, "key").select("key", "id", "n_shingles", "component_id", block, other)
-                     .join(sketches.where("n_shingles > 0").select("id", "sample").dropDuplicates(["id"]), "id")
-                     .select("*", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
-    across = (members.groupBy("key", "one", "two").applyInArrow(_likely_pairs, "a bigint, b bigint")
-                     .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = ws.store(_confirmed(texts, ws.store(across, "pairs_across")), "confirmed_across")
-    components = joined if more.isEmpty() else connected_components(ws, links.unionByName(more))
+    # Buckets that still span components: first each member's best partners there, then all that are left.
+    split = ws.store(_split_buckets(buckets, components), "split_buckets")
+    looks = ws.store(texts.join(split.select("id").distinct(), "id", "left_semi")
+                          .mapInArrow(_looks, "id bigint, n_shingles bigint, bins binary, hashes binary"), "looks")
+    for best_only in (True, False):
+        across = _pairs_across(split, looks, best_only).join(pairs, ["a", "b"], "left_anti")
+        across = ws.store(across, "pairs_across")
+        more = ws.store(_confirmed(texts, across).distinct(), "confirmed_across")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            components = connected_components(ws, links)
+        if across.join(more, ["a", "b"], "left_anti").isEmpty():
+            break       # every proposed pair joined its components, so none is left
+        pairs = pairs.unionByName(across)
+        split = ws.store(_split_buckets(buckets, components), "split_buckets")
 
     stood_for = (stand_ins.join(components.withColumnRenamed("id", "stand_in"), "stand_in", "left")
                           .select("set_1", "set_2", "n_shingles",
                                   F.coalesce("component_id", "stand_in").alias("component_id")))
-    return (sketches.drop("bands", "sample").join(stood_for, ["set_1", "set_2", "n_shingles"], "left")
+    return (sketches.drop("bands").join(stood_for, ["set_1", "set_2", "n_shingles"], "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(False))))
