@@ -109,10 +109,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "shingles"])
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _chosen(ws: Workspace, texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids.
+
+    The ids are stored first: Spark then knows their size, and shuffles whole
+    texts only if there are too many ids to broadcast.
+    """
+    return texts.join(ws.store(ids.distinct(), "chosen_ids"), "id", "left_semi")
+
+
+def _confirmed(ws: Workspace, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = (texts.join(needed, "id", "left_semi")
+    sets = (_chosen(ws, texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
                  .mapInArrow(_sets, "id bigint, shingles array<bigint>"))
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
@@ -158,24 +166,34 @@ def _likely_pairs(members: pa.Table, best_only: bool) -> pa.Table:
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
-def _split_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the buckets that span components, and how many blocks these take."""
+def _split_buckets(buckets: DataFrame, components: DataFrame, askers: DataFrame | None = None) -> DataFrame:
+    """Members of the buckets that span components, which of them ask, and how many blocks these take.
+
+    Those outside a bucket's most frequent component ask, or else the ``askers`` (id) given.
+    """
+    if askers is not None:
+        asking = buckets.join(askers, "id", "left_semi").groupBy("key").agg(F.count("*").alias("asking"))
+        buckets = buckets.join(asking, "key", "left_semi")
     placed = (buckets.select("key", "id").join(components, "id", "left")
                      .withColumn("component_id", F.coalesce("component_id", "id")))
     split = (placed.groupBy("key", "component_id").agg(F.count("*").alias("n"))
                    .groupBy("key").agg(F.max_by("component_id", "n").alias("main"), F.count("*").alias("parts"),
-                                       F.sum("n").alias("members"), F.max("n").alias("in_main"))
-                   .where("parts > 1")
-                   .select("key", "main", F.ceil(F.col("members") / BLOCK_MEMBERS).alias("rows"),
-                           F.ceil((F.col("members") - F.col("in_main")) / BLOCK_MEMBERS).alias("columns")))
-    return placed.join(split, "key")
+                                       F.sum("n").alias("members"), (F.sum("n") - F.max("n")).alias("asking"))
+                   .where("parts > 1"))
+    if askers is None:
+        placed = placed.join(split, "key").withColumn("asks", F.col("component_id") != F.col("main"))
+    else:
+        placed = (placed.join(split.drop("asking").join(asking, "key"), "key")
+                        .join(askers.withColumn("asks", F.lit(True)), "id", "left").fillna(False, ["asks"]))
+    return placed.select("key", "id", "component_id", "asks", F.ceil(F.col("members") / BLOCK_MEMBERS).alias("rows"),
+                         F.ceil(F.col("asking") / BLOCK_MEMBERS).alias("columns"))
 
 
 def _pairs_across(split: DataFrame, looks: DataFrame, best_only: bool) -> DataFrame:
     """Likely pairs (a, b) that share a bucket but no component.
 
-    In each bucket, the members outside its most frequent component ask all
-    others, in blocks of about BLOCK_MEMBERS on either side.
+    In each bucket, the asking members are compared with all others, in blocks
+    of about BLOCK_MEMBERS on either side.
     """
     members = split.join(looks, "id")
     columns = ["key", "id", "n_shingles", "component_id", "bins", "hashes"]
@@ -185,7 +203,7 @@ def _pairs_across(split: DataFrame, looks: DataFrame, best_only: bool) -> DataFr
                 F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(others) - 1)).alias(others[:-1])]
 
     told = members.select(*columns, F.lit(False).alias("asks"), *dealt("rows", "columns"))
-    asking = members.where("component_id <> main").select(*columns, F.lit(True).alias("asks"), *dealt("columns", "rows"))
+    asking = members.where("asks").select(*columns, F.lit(True).alias("asks"), *dealt("columns", "rows"))
     return (told.unionByName(asking).groupBy("key", "row", "column")
                 .applyInArrow(lambda table: _likely_pairs(table, best_only), "a bigint, b bigint").distinct())
 
@@ -223,24 +241,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
         buckets.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("bands"))
                .withColumn("place", F.row_number().over(by_bands)).where(F.col("place") <= HUBS)
                .select(F.col("id").alias("a"), F.col("hub").alias("b")), "pairs")
-    links = ws.store(_confirmed(texts, pairs), "confirmed")
+    links = ws.store(_confirmed(ws, texts, pairs), "confirmed")
     components = connected_components(ws, links)
 
     # Buckets that still span components: first each member's best partners there, then all that are left.
     split = ws.store(_split_buckets(buckets, components), "split_buckets")
-    looks = ws.store(texts.join(split.select("id").distinct(), "id", "left_semi")
+    looks = ws.store(_chosen(ws, texts, split.select("id"))
                           .mapInArrow(_looks, "id bigint, n_shingles bigint, bins binary, hashes binary"), "looks")
     for best_only in (True, False):
         across = _pairs_across(split, looks, best_only).join(pairs, ["a", "b"], "left_anti")
         across = ws.store(across, "pairs_across")
-        more = ws.store(_confirmed(texts, across).distinct(), "confirmed_across")
+        more = ws.store(_confirmed(ws, texts, across).distinct(), "confirmed_across")
         if not more.isEmpty():
             links = links.unionByName(more)
             components = connected_components(ws, links)
-        if across.join(more, ["a", "b"], "left_anti").isEmpty():
+        refused = across.join(more, ["a", "b"], "left_anti")
+        if not best_only or refused.isEmpty():
             break       # every proposed pair joined its components, so none is left
+        # Only texts whose best partner was refused can have another one there.
         pairs = pairs.unionByName(across)
-        split = ws.store(_split_buckets(buckets, components), "split_buckets")
+        split = ws.store(_split_buckets(buckets, components, refused.select(
+            F.explode(F.array("a", "b")).alias("id")).distinct()), "split_buckets")
 
     stood_for = (stand_ins.join(components.withColumnRenamed("id", "stand_in"), "stand_in", "left")
                           .select("set_1", "set_2", "n_shingles",
