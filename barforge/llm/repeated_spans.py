@@ -7,6 +7,12 @@ fingerprints.  So regions that are equal as a whole repeat all their strings,
 and other regions can share a string only if they share most of it around the
 fingerprint; one of each kind of those goes into a shard.
 
+A fingerprint of a common passage amid different texts can have any number of
+different regions.  Theirs are cut into pieces by how far the strings start
+before the fingerprint, and compared only where the pieces share the bytes that
+all their strings have in common.  Crowded pieces are cut again, in the end into
+single strings, so no shard grows with a passage's copies.
+
 A shard's suffixes are sorted by induction from its leftmost smaller suffixes,
 the common prefixes of neighbours are computed in text order, and strings whose
 common prefix has 400 bytes are repeated.
@@ -28,7 +34,10 @@ LENGTH, GRAM = 400, 16
 TIER = 77                               # 5 tiers of starts hold all 385 places of a fingerprint
 TIERS = -(-(LENGTH - GRAM + 1) // TIER)
 CORE = LENGTH - TIER + 1
-SHARD_REGIONS = 1000
+SHARD_REGIONS = 1000                    # on average
+GROUP_REGIONS = 250                     # that must meet in one shard; more are cut into pieces
+PIECES = (TIER, 11, 1)                  # string starts in a piece, each a part of the one before
+_KIND = ["hash_1", "hash_2"]
 
 
 def _smallest(key: np.ndarray, width: int) -> np.ndarray:
@@ -43,7 +52,7 @@ def _smallest(key: np.ndarray, width: int) -> np.ndarray:
 
 
 def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first string, number of strings, hash, other hash, fingerprint, keys) of every region.
+    """(text, first string, number of strings, hash, other hash, fingerprint, its place, keys) of every region.
 
     A region's bytes go from its first string's start to its last one's end.
     Two regions share a string only if they are equal or share a key.  A key
@@ -52,7 +61,7 @@ def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     if len(data) < LENGTH:
         none = np.zeros(0, np.int64)
-        return none, none, none, none, none, none, np.zeros((0, TIERS), np.int64)
+        return none, none, none, none, none, none, none, np.zeros((0, TIERS), np.int64)
     prefix = prefix_hash(data, fold_case=False)
     at = np.arange(len(data) - GRAM + 1)
     grams = span_hash(prefix, at, at + GRAM)
@@ -72,18 +81,53 @@ def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         start = (anchor - near)[held]
         keys[held, k] = mix(span_hash(prefix, start, start + CORE) + np.uint64(k + 1))
     return text[low], low, high - low + 1, one.view(np.int64), two.view(np.int64), grams[anchor].view(np.int64), \
-        keys.view(np.int64)
+        anchor - low, keys.view(np.int64)
 
 
 def _find_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, data, offsets in text_chunks(batch.column("text")):
-            text, low, strings, one, two, fingerprint, keys = regions(data, offsets)
+            text, low, strings, one, two, fingerprint, back, keys = regions(data, offsets)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(low) + 1, dtype=np.int32) * TIERS), pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row").take(pa.array(text + first)), pa.array((low - offsets[text]).astype(np.int32)),
-                 pa.array(strings.astype(np.int32)), pa.array(one), pa.array(two), pa.array(fingerprint), lists],
-                ["row", "low", "strings", "hash_1", "hash_2", "fingerprint", "keys"])
+                 pa.array(strings.astype(np.int32)), pa.array(one), pa.array(two), pa.array(fingerprint),
+                 pa.array(back.astype(np.int32)), lists],
+                ["row", "low", "strings", "hash_1", "hash_2", "fingerprint", "back", "keys"])
+
+
+def _pieces(width: int):
+    """Cut regions or pieces into pieces of up to ``width`` string starts.
+
+    ``back`` is how far the first string starts before the fingerprint.  The key
+    stands for the bytes that all strings of such a piece have in common.
+    """
+    core = LENGTH - width + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 2000):
+                part = batch.slice(k, 2000)
+                raw = part.column("bytes").to_pylist()
+                size, back = np.array([len(x) for x in raw]), part.column("back").to_numpy().astype(np.int64)
+                offset = np.cumsum(size) - size
+                prefix = prefix_hash(np.frombuffer(b"".join(raw), np.uint8), fold_case=False)
+                out = []
+                for near in range(0, LENGTH - GRAM + 1, width):
+                    first = np.maximum(back - near - width + 1, 0)
+                    last = np.minimum(back - near, size - LENGTH)
+                    own = np.flatnonzero(first <= last)
+                    start = (offset + back)[own] - near
+                    key = mix(span_hash(prefix, start, start + core) + np.uint64(near + 1))
+                    out.append((own, first[own], last[own], key.view(np.int64)))
+                own, first, last, key = (np.concatenate(x) for x in zip(*out))
+                held = [raw[r][a:b] for r, a, b in zip(own.tolist(), first.tolist(), (last + LENGTH).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(pa.array(own)) for c in _KIND),
+                     pa.array((part.column("from").to_numpy()[own] + first).astype(np.int32)),
+                     pa.array((last - first + 1).astype(np.int32)), pa.array((back[own] - first).astype(np.int32)),
+                     pa.array(key), pa.array(held, pa.binary())], [*_KIND, "from", "n", "back", "key", "bytes"])
+    return run
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -240,8 +284,50 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
         rows += [k] * (len(own) // 2)
         low += own[::2].tolist()
         count += (own[1::2] - own[::2]).tolist()
-    picked = table.select(["hash_1", "hash_2"]).take(pa.array(rows, pa.int64()))
-    return picked.append_column("from", pa.array(low, pa.int32())).append_column("n", pa.array(count, pa.int32()))
+    picked = table.select([*_KIND, "from"]).take(pa.array(rows, pa.int64()))
+    start = picked.column("from").to_numpy() + np.array(low, np.int32)
+    return picked.select(_KIND).append_column("from", pa.array(start, pa.int32())).append_column("n", pa.array(count, pa.int32()))
+
+
+def shards(ws: Workspace, variants: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """What to compare by sorting, and runs of strings already known to be repeated.
+
+    The first has (shard, hash_1, hash_2, from, bytes), the second (hash_1,
+    hash_2, from, n); ``from`` counts from a region's first string.
+    """
+    crowded = ws.store(variants.groupBy("fingerprint").agg(F.count("*").alias("n"))
+                               .where(F.col("n") > GROUP_REGIONS).select("fingerprint"), "crowded")
+    columns = [*_KIND, "from", "back", "key", "bytes"]
+
+    def with_bytes(own: DataFrame) -> DataFrame:
+        held = F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.col("strings") + LENGTH - 1)
+        return own.join(sources, "row").select(*_KIND, F.lit(0).alias("from"), "back", F.col("fingerprint").alias("key"),
+                                               held.alias("bytes"))
+
+    n, known = variants.count(), None
+    compared = with_bytes(variants.join(crowded, "fingerprint", "left_anti"))
+    if not crowded.isEmpty():
+        left = with_bytes(variants.join(crowded, "fingerprint", "left_semi"))
+        same = ["key", "same_1", "same_2"]
+        for width in PIECES:
+            cut = (left.mapInArrow(_pieces(width), "hash_1 bigint, hash_2 bigint, from int, n int, back int, "
+                                                   "key bigint, bytes binary")
+                       .withColumn("same_1", F.xxhash64("bytes")).withColumn("same_2", F.xxhash64(F.lit(1), "bytes")))
+            cut = ws.store(cut if width > 1 else cut.drop("bytes"), "pieces")
+            kinds = ws.store(cut.groupBy(same).agg(F.count("*").alias("copies")), "piece_kinds")
+            # Pieces that are equal as a whole repeat all their strings.
+            equal = cut.join(kinds.where("copies > 1").select(same), same, "left_semi").select(*_KIND, "from", "n")
+            known = equal if known is None else known.unionByName(equal)
+            if width == 1:
+                break
+            mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
+            one = ws.store(cut.dropDuplicates(same).join(mixed, "key").select(*columns, "kinds"), "piece_variants")
+            few, left = one.where(F.col("kinds") <= GROUP_REGIONS), one.where(F.col("kinds") > GROUP_REGIONS)
+            compared, n = compared.unionByName(few.select(columns)), n + few.count()
+            if left.isEmpty():
+                break
+    shard = F.pmod(F.xxhash64("key"), F.lit(n // SHARD_REGIONS + 1))
+    return compared.select(shard.alias("shard"), *_KIND, "from", "bytes"), known
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,24 +367,25 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, id_column: str = "doc_i
                         text.alias("text"))
     found = ws.store(texts.select("row", "text").mapInArrow(
         _find_regions, "row bigint, low int, strings int, hash_1 bigint, hash_2 bigint, "
-                      "fingerprint bigint, keys array<bigint>"), "regions")
-    kind = ["hash_1", "hash_2"]
-    copied = found.groupBy(kind).agg(F.count("*").alias("copies")).where("copies > 1").select(kind)
-    whole = found.join(copied, kind, "left_semi").select("row", "low", F.col("strings").alias("n"))
+                      "fingerprint bigint, back int, keys array<bigint>"), "regions")
+    copied = ws.store(found.groupBy(_KIND).agg(F.count("*").alias("copies")).where("copies > 1").select(_KIND), "copied")
+    whole = found.join(copied, _KIND, "left_semi").select(
+        "row", F.array(F.struct("low", F.col("strings").alias("n"))).alias("runs"))
 
-    keyed = found.select("row", "low", "strings", "fingerprint", *kind, F.explode("keys").alias("key")).where("key <> 0")
+    keyed = found.select("row", "low", "strings", "fingerprint", "back", *_KIND, F.explode("keys").alias("key")).where("key <> 0")
     mixed = keyed.groupBy("key").agg(F.min("hash_1").alias("a"), F.max("hash_1").alias("b")).where("a < b").select("key")
-    variants = ws.store(keyed.join(mixed, "key", "left_semi").dropDuplicates(kind), "variants")
-    shards = variants.count() // SHARD_REGIONS + 1
+    variants = ws.store(keyed.join(mixed, "key", "left_semi").dropDuplicates(_KIND), "variants")
     sources = texts.select("row", "text").dropDuplicates(["row"]) if _repeated_rows(texts) else texts.select("row", "text")
-    parts = (variants.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), F.lit(shards)))
-                     .join(sources, "row")
-                     .select("shard", *kind,
-                             F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.col("strings") + LENGTH - 1).alias("bytes"))
-                     .groupBy("shard").applyInArrow(_compare, "hash_1 bigint, hash_2 bigint, from int, n int"))
-    part = (found.drop("keys", "fingerprint").join(ws.store(parts.distinct(), "shared_strings"), kind)
-                 .select("row", (F.col("low") + F.col("from")).alias("low"), "n"))
-    runs = (whole.unionByName(part).groupBy("row").agg(F.collect_list(F.struct("low", "n")).alias("runs")))
+    compared, known = shards(ws, variants, sources)
+    parts = compared.groupBy("shard").applyInArrow(_compare, "hash_1 bigint, hash_2 bigint, from int, n int")
+    if known is not None:
+        parts = parts.unionByName(known)
+    # One row for each region; copied ones are repeated as a whole already.
+    shared = (parts.groupBy(_KIND).agg(F.collect_set(F.struct("from", "n")).alias("shared"))
+                   .join(copied, _KIND, "left_anti"))
+    part = found.select("row", "low", *_KIND).join(ws.store(shared, "shared_strings"), _KIND).select(
+        "row", F.transform("shared", lambda s: F.struct((F.col("low") + s["from"]).alias("low"), s["n"].alias("n"))).alias("runs"))
+    runs = whole.unionByName(part).groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     return (texts.join(runs, "row", "left").select("id", "text", "runs")
                  .mapInArrow(_cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
                  .withColumnRenamed("id", id_column))

@@ -49,6 +49,26 @@ def test_equals_all_windows(spark):
     assert got == want
 
 
+def test_common_passage_amid_different_texts(spark, monkeypatch):
+    """Random letters made up for the test: a passage of 460 bytes that all texts hold."""
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, sizes, own = text(460), [], type(spark.range(1)).groupBy
+
+    def watched(table, *keys):
+        if keys == ("shard",):
+            sizes.extend(r["count"] for r in own(table, *keys).count().collect())
+        return own(table, *keys)
+
+    monkeypatch.setattr(type(spark.range(1)), "groupBy", watched)
+    texts = [text(rng.randrange(30, 90)) + passage[:rng.choice([460, 460, 430])] + text(60) for _ in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(spark, docs).collect()}
+    assert got == dict(enumerate(brute_force(texts)))
+    # Regions compared in one task stay few, however many texts hold the passage.
+    assert max(sizes, default=0) <= 1000
+
+
 def test_empty_table_and_equal_rows(spark):
     schema = "doc_id long, text string"
     assert remove_repeats(spark, spark.createDataFrame([], schema)).count() == 0
