@@ -17,7 +17,7 @@ from barforge.workspace import Workspace
 
 NEAR = 60               # characters on each side that count as an entity's surroundings
 MIN_PASSAGES = 3        # different passages that show a word beside the entity
-MIN_SHARE = 0.5         # of the word's documents that hold the entity
+MIN_SHARE = 0.5         # of the word's documents that hold it beside the entity
 MIN_BITS = 6.0          # information that the word gives about the entity
 
 # A match starts where a run of its characters starts, or where the last match ended.
@@ -82,27 +82,40 @@ def _terms(text: Column) -> Column:
 def revealing_terms(ws: Workspace, found: DataFrame) -> DataFrame:
     """(id, terms): the words to hide in each text, from (id, text, base)."""
     span = F.col("span")
-    beside = (found.where(F.size("base") > 0).select("text", F.explode("base").alias("span"))
-              .select(F.lower(span["found"]).alias("entity"),
-                      F.concat_ws(" ", F.substring("text", F.greatest(span["start"] - NEAR, F.lit(0)) + 1,
-                                                   F.least(span["start"], F.lit(NEAR))),
-                                  F.substring("text", span["end"] + 1, F.lit(NEAR))).alias("passage")))
-    # Copies of a passage are one observation.
-    beside = beside.distinct()
-    entities = beside.groupBy("entity").agg(F.count("*").alias("passages")).where(F.col("passages") >= MIN_PASSAGES)
-    together = ws.store(
-        beside.join(entities.select("entity"), "entity", "left_semi")
+
+    def passage(span: Column) -> Column:
+        return F.concat_ws(" ", F.substring("text", F.greatest(span["start"] - NEAR, F.lit(0)) + 1,
+                                            F.least(span["start"], F.lit(NEAR))),
+                           F.substring("text", span["end"] + 1, F.lit(NEAR)))
+
+    holders = found.where(F.size("base") > 0)
+    # Copies of a passage are one piece of evidence.
+    beside = (holders.select("text", F.explode("base").alias("span"))
+                     .select(F.lower(span["found"]).alias("entity"), passage(span).alias("passage")).distinct())
+    entities = (beside.groupBy("entity").agg(F.count("*").alias("passages"))
+                      .where(F.col("passages") >= MIN_PASSAGES).select("entity"))
+    evident = ws.store(
+        beside.join(entities, "entity", "left_semi")
               .select("entity", F.explode(_terms(F.col("passage"))).alias("term"))
-              .groupBy("entity", "term").agg(F.count("*").alias("together"))
-              .where(F.col("together") >= MIN_PASSAGES), "together")
+              .groupBy("entity", "term").agg(F.count("*").alias("passages"))
+              .where(F.col("passages") >= MIN_PASSAGES).select("entity", "term"), "evident_terms")
+    # Shares are of documents, each counted once.  A term has letters only, so it ends at the first space.
+    pairs = F.flatten(F.transform("base", lambda s: F.transform(
+        _terms(passage(s)), lambda term: F.concat_ws(" ", term, F.lower(s["found"])))))
+    together = (holders.select(F.explode(F.array_distinct(pairs)).alias("pair"))
+                       .groupBy("pair").agg(F.count("*").alias("together"))
+                       .join(evident.withColumn("pair", F.concat_ws(" ", "term", "entity")), "pair").drop("pair"))
+    together = ws.store(together, "together")
+    mentions = (holders.select(F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["found"])))).alias("entity"))
+                       .groupBy("entity").agg(F.count("*").alias("mentions")))
     holding = (found.select("id", F.explode(_terms(F.col("text"))).alias("term"))
                     .join(together.select("term").distinct(), "term", "left_semi"))
     holding = ws.store(holding, "holding")
     n = found.agg(F.count("*").alias("n"))
     share = F.col("together") / F.col("docs")
     revealing = (together.join(holding.groupBy("term").agg(F.count("*").alias("docs")), "term")
-                         .join(entities, "entity").crossJoin(F.broadcast(n))      # one row
-                         .where((share >= MIN_SHARE) & (F.log2(share * F.col("n") / F.col("passages")) >= MIN_BITS)))
+                         .join(mentions, "entity").crossJoin(F.broadcast(n))      # one row
+                         .where((share >= MIN_SHARE) & (F.log2(share * F.col("n") / F.col("mentions")) >= MIN_BITS)))
     return (holding.join(revealing.select("term").distinct(), "term", "left_semi")
                    .groupBy("id").agg(F.collect_set("term").alias("terms")))
 
