@@ -4,7 +4,9 @@ Centroids of balanced clusters are fitted on a bounded sample.  Every vector is
 written to the posting list of its nearest centroid, and near a boundary to
 further lists as well.  Centroids are found by best-first search in a graph of
 near centroids that each task holds in memory.  A query reads the lists whose
-centroids are not much farther than its nearest one.
+centroids are not much farther than its nearest one.  How much farther is
+measured on the table itself: some queries are answered from all vectors first,
+and the lists that hold their true neighbours set the reach of all others.
 
 An extra coordinate gives all vectors the same length, so that the nearest
 vector is the one with the largest inner product.
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from barforge.sources.tables import read_table
 from barforge.workspace import Workspace
 
-SAMPLE_VALUES = 2_000_000       # numbers (rows times dimensions) that centroids are fitted on
+SAMPLE_VALUES = 1 << 23         # numbers (rows times dimensions) that centroids are fitted on
+LIST_SAMPLE = 32                # vectors of the sample that each centroid is fitted on, at least
 LIST_VECTORS = 1000             # aimed at, before replicas
 MAX_LISTS = 4096
 NEIGHBOURS = 16                 # of each centroid in the graph
 REPLICAS, REPLICA_RATIO = 4, 1.04
-PROBES, PROBE_RATIO = 256, 1.12
+PROBES, PROBE_RATIO = 256, 1.12     # at least; both grow until RECALL is reached
+MEASURED_QUERIES, RECALL = 256, 0.95
 BLOCK_VECTORS, BLOCK_QUERIES = 4000, 1000
 
 
@@ -125,6 +129,55 @@ def _placed(vectors: DataFrame, graph, length: float | None, most: int, ratio: f
     return vectors.select("id", "vector").mapInArrow(run, "list bigint, id bigint, vector array<double>")
 
 
+def _true_neighbours(lists: DataFrame, asked: pa.Table, wanted: int) -> DataFrame:
+    """(query, id, lists): each query's best vectors of the whole table, and the lists that hold them."""
+    q, ids = _matrix(asked.column("vector").combine_chunks()), asked.column("id").to_numpy()
+    shared = lists.sparkSession.sparkContext.broadcast((q, ids))
+    held = wanted * REPLICAS        # a vector counts once for each of its lists
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        q, ids = shared.value
+        best = np.full((len(q), held), -np.inf)
+        own = np.zeros((2, len(q), held), np.int64)
+        for batch in batches:
+            for k in range(0, batch.num_rows, 4096):
+                part = batch.slice(k, 4096)
+                score = np.concatenate((best, q @ _matrix(part.column("vector")).T), axis=1)
+                place = np.stack([part.column(c).to_numpy() for c in ("id", "list")])
+                place = np.concatenate((own, np.broadcast_to(place[:, None], (2, len(q), part.num_rows))), axis=2)
+                top = np.argpartition(-score, held - 1, axis=1)[:, :held]
+                best, own = np.take_along_axis(score, top, axis=1), np.take_along_axis(place, top[None], axis=2)
+        row, column = np.nonzero(np.isfinite(best))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[row]), *(pa.array(x[row, column]) for x in own),
+                                          pa.array(best[row, column])], ["query", "id", "list", "score"])
+
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    return (lists.mapInArrow(run, "query bigint, id bigint, list bigint, score double").where("query <> id")
+                 .groupBy("query", "id").agg(F.max("score").alias("score"), F.collect_set("list").alias("lists"))
+                 .withColumn("place", F.row_number().over(by_score)).where(F.col("place") < wanted)
+                 .select("query", "id", "lists"))
+
+
+def _reach(graph: CentroidGraph, lists: DataFrame, askers: DataFrame, wanted: int) -> tuple[int, float]:
+    """How many lists to read at most, and up to which distance ratio, for RECALL of the true neighbours."""
+    asked = askers.orderBy(F.xxhash64("id")).limit(MEASURED_QUERIES).select("id", "vector").toArrow()
+    if len(graph.centroids) == 1 or not asked.num_rows:
+        return PROBES, PROBE_RATIO
+    true = _true_neighbours(lists, asked, wanted).collect()     # at most MEASURED_QUERIES * wanted rows
+    x, row = _matrix(asked.column("vector").combine_chunks()), {k: n for n, k in enumerate(asked.column("id").to_pylist())}
+    probes = PROBES
+    while True:
+        found, apart = graph.nearest(np.column_stack((x, np.zeros(len(x)))), probes)
+        ratio = np.full((len(x), len(graph.centroids)), np.inf)
+        n, rank = np.nonzero(found >= 0)
+        ratio[n, found[n, rank]] = np.sqrt(apart[n, rank] / np.maximum(apart[n, 0], 1e-12))
+        needed = np.sort([ratio[row[r.query], r.lists].min() for r in true])
+        reach = needed[int(np.ceil(RECALL * len(needed))) - 1] if len(needed) else PROBE_RATIO
+        if np.isfinite(reach) or probes >= len(graph.centroids):
+            return probes, max(PROBE_RATIO, float(reach) * (1 + 1e-9))
+        probes *= 2
+
+
 def _search_block(wanted: int):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         ids = vectors.column("id").to_numpy()
@@ -182,13 +235,19 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
     askers = ws.store(asked.distinct().withColumn("asked", F.min("id").over(Window.partitionBy("vector"))), "queries")
 
     n, length = every.count(), usual["square"] ** 0.5
-    sample = every.orderBy(F.xxhash64("id")).limit(max(SAMPLE_VALUES // usual["size"], 1)).toArrow()
+    # Picked by hash where they lie, so that no task gathers them.
+    share = min(max(SAMPLE_VALUES // usual["size"], LIST_SAMPLE) / n, 1.0)
+    sample = every.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).toArrow().sort_by("id")
+    if not sample.num_rows:
+        sample = every.limit(1).toArrow()
     x = _matrix(sample.column("vector").combine_chunks())
     x = np.column_stack((x, np.sqrt(np.maximum(length ** 2 - (x ** 2).sum(axis=1), 0))))
-    graph = spark.sparkContext.broadcast(CentroidGraph.fit(x, min(MAX_LISTS, -(-n // LIST_VECTORS))))
+    graph = spark.sparkContext.broadcast(CentroidGraph.fit(
+        x, min(MAX_LISTS, -(-n // LIST_VECTORS), max(len(x) // LIST_SAMPLE, 1))))
 
     lists = ws.store(_placed(every, graph, length, REPLICAS, REPLICA_RATIO), "posting_lists")
-    reads = ws.store(_placed(askers.where("id = asked"), graph, None, PROBES, PROBE_RATIO), "probes")
+    probes, ratio = _reach(graph.value, lists, askers.where("id = asked"), k + 1)
+    reads = ws.store(_placed(askers.where("id = asked"), graph, None, probes, ratio), "probes")
     # Long lists are read in blocks, each by a part of the queries at a time.
     blocks = (lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_v"))
                    .join(reads.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_q")), "list"))

@@ -29,6 +29,20 @@ def test_recall_ties_and_odd_vectors(spark):
                                           if k != 60][:3]
 
 
+def test_recall_over_many_lists(spark):
+    x = np.random.default_rng(6).normal(size=(20_000, 8))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    vectors = spark.createDataFrame([(k, v, 0) for k, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, rank int")
+    got = {}
+    for r in nearest_vectors(spark, vectors, vectors.where("vec_id % 50 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    asked = np.arange(0, len(x), 50)
+    score = x[asked] @ x.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    best = np.argpartition(-score, 20, axis=1)[:, :20]
+    assert sum(len(got[q] & set(own)) for q, own in zip(asked.tolist(), best.tolist())) >= 0.9 * best.size
+
+
 def test_empty_and_tiny_tables(spark):
     assert nearest_vectors(spark, *[spark.createDataFrame([], SCHEMA)] * 2).count() == 0
     two = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [0.5, 0.5], 0)], SCHEMA)
