@@ -80,13 +80,15 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and each text's first word number.
 
-    A word is a longest run of bytes other than space, tab, line feed, vertical
-    tab, form feed and carriage return, within one text.
+    A word is a longest run of bytes, within one text, that ``between`` doesn't
+    mark; it marks space, tab, line feed, vertical tab, form feed and carriage
+    return unless given.
     """
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = True
     before = np.concatenate(([False], inside[:-1])) & ~breaks[:-1] if len(data) else inside
