@@ -12,26 +12,18 @@ failing the load; empty lines are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from barforge.operators.joins import sized_side
 from barforge.schemas import RAW_BAR, RAW_COLUMNS
+from barforge.sources.json_objects import is_finite, is_text, read_objects, with_variants
 
-_CORRUPT = "_corrupt_record"
-
-# The raw record as written on a line; the date is parsed separately so that a
-# wrongly formatted date string is caught instead of silently becoming NULL.
-LINE_RECORD = T.StructType(
-    [T.StructField(f.name, T.StringType() if f.name == "date" else f.dataType)
-     for f in RAW_BAR.fields] + [T.StructField(_CORRUPT, T.StringType())])
+# The record as written on a line; fields that must hold text are checked before they are used.
+LINE_RECORD = with_variants(RAW_BAR, "symbol", "request_id", "date")
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# A string-typed key followed by a value that is neither a string nor null.
-# from_json would turn such a value into text instead of rejecting it.
-NON_STRING_VALUE = r'"(symbol|request_id|date)"\s*:\s*[^"n\s]'
-
 LINE_COLUMNS = ("path", "line_number", "line", "modified_at")
 
 
@@ -48,41 +40,22 @@ def path_date(path: Column) -> Column:
     return F.try_to_date(F.split(path, "/").getItem(2), "yyyy-MM-dd")
 
 
-def one_json_object(text: Column) -> Column:
-    """Whether a text is one JSON object and nothing else.  ``from_json`` alone
-    stops reading after the first object."""
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<request_id:string>>",
-                        {"allowNonNumericNumbers": "false"})
-    return F.coalesce((F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
-
-
-def has_non_finite(record: Column, fields: T.StructType) -> Column:
-    """Whether a number of a parsed record is NaN or infinite, which JSON numbers never are."""
-    out = F.lit(False)
-    for f in fields:
-        if isinstance(f.dataType, T.DoubleType):
-            x = record[f.name]
-            out = out | F.coalesce(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(False))
-    return out
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``record`` (the parsed raw bar, date as a date) and ``line_status``
     (``good``, ``bad`` or ``empty``) to a DataFrame with a ``line`` column."""
-    rec = F.from_json(F.col("line"), LINE_RECORD,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = lines.withColumn("_rec", rec)
-    date_text = F.col("_rec.date")
+    rec = F.col("_rec")
+    date_text = rec["date"].cast("string")
     date_value = F.try_to_date(date_text, "yyyy-MM-dd")
     bad_date = date_text.isNotNull() & (~date_text.rlike(DATE_PATTERN) | date_value.isNull())
+    well_typed = (is_text(rec["symbol"]) & is_text(rec["request_id"]) & is_text(rec["date"])
+                  & is_finite(rec, LINE_RECORD))
     status = (F.when(F.col("line") == "", F.lit("empty"))
-              .when(F.col("_rec").isNull() | F.col(f"_rec.{_CORRUPT}").isNotNull() | bad_date
-                    | F.col("line").rlike(NON_STRING_VALUE) | ~one_json_object(F.col("line"))
-                    | has_non_finite(F.col("_rec"), LINE_RECORD), F.lit("bad"))
+              .when(rec.isNull() | ~well_typed | bad_date, F.lit("bad"))
               .otherwise(F.lit("good")))
-    record = F.struct(*[(date_value if c == "date" else F.col(f"_rec.{c}")).alias(c)
+    record = F.struct(*[(date_value if c == "date" else rec[c].cast(RAW_BAR[c].dataType)).alias(c)
                         for c in RAW_COLUMNS])
-    return (parsed.withColumn("line_status", status)
+    return (read_objects(lines, "line", LINE_RECORD, "_rec")
+            .withColumn("line_status", status)
             .withColumn("record", record).drop("_rec"))
 
 
@@ -113,17 +86,29 @@ def read_day_records(lines: DataFrame, market: str, day: str,
     return good_records(parsed)
 
 
-def split_file_lines(files: DataFrame) -> DataFrame:
-    """Turn whole files (``value`` text plus ``_metadata``) into numbered lines:
-    path from ``exports/`` on, line number from 1, line text, modification
-    time.  A trailing newline does not make an extra line."""
+def file_lines(text: DataFrame) -> DataFrame:
+    """What :func:`number_lines` needs of files read as text: each line, its
+    file's path from ``exports/`` on and time, and the split it was read in."""
     rel = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?/(exports/)", "$1")
-    body = F.regexp_replace("value", r"\n\z", "")
-    return (files.select(rel.alias("path"),
-                         F.col("_metadata.file_modification_time").alias("modified_at"),
-                         F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
-            .select("path", (F.col("_pos") + 1).cast("long").alias("line_number"),
-                    "line", "modified_at"))
+    return text.select(rel.alias("path"), F.col("value").alias("line"),
+                       F.col("_metadata.file_modification_time").alias("modified_at"),
+                       F.col("_metadata.file_block_start").alias("split"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of every file from 1, however many splits it was read in.
+
+    A task reads a split's lines in order, so a line's place in its split is
+    the distance to the first one.  What comes before a split is the running
+    sum of the earlier splits' lines: one row per split, joined to the lines.
+    """
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (placed.groupBy("path", "split").agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
+                    .select("path", "split", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")))
+    return (placed.join(sized_side(splits), ["path", "split"])
+                  .select("path", (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias("line_number"),
+                          "line", "modified_at"))
 
 
 def files_glob(root: str) -> str:
@@ -132,13 +117,9 @@ def files_glob(root: str) -> str:
 
 
 def lines_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """Day-file lines read from the NDJSON files under ``root``.
-
-    Each file is read whole (``wholetext``) so lines keep their numbers; a day
-    file is one market-day, a bounded size.
-    """
-    files = spark.read.text(files_glob(root), wholetext=True)
-    return split_file_lines(files)
+    """Numbered lines of the NDJSON day files under ``root``; large files are
+    read in several splits."""
+    return number_lines(file_lines(spark.read.text(files_glob(root), lineSep="\n")))
 
 
 def export_day(bars: DataFrame, root: str, market: str, day: str) -> str:

@@ -12,7 +12,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +35,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The parquet table at ``path``, or None if nothing was ever written there."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def default_buckets(spark: SparkSession) -> int:
     """Bucket count for stored models: the session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

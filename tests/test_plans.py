@@ -1,15 +1,17 @@
 import datetime as dt
+import glob
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barforge.plans import incremental, ingest
 from barforge.plans.models import MarketModels
 from barforge.schemas import RAW_COLUMNS
-from barforge.sources import raw_history, responses
-from barforge.streaming.day_files import DayFileIngest, run_day_file_ingest
+from barforge.sources import day_files, raw_history, responses
+from barforge.streaming.day_files import DayFileIngest, append_batch, read_loads, run_day_file_ingest
 from barforge.streaming.responses import ResponseStream, run_response_stream
 from barforge.workspace import Workspace
 from tests.helpers import RESPONSE_DDL, golden_raw, golden_responses
@@ -138,7 +140,7 @@ def _record(symbol, day):
 
 def test_day_file_stream_takes_each_file_once_across_restarts(spark, scratch):
     src = f"{scratch}/incoming"
-    job = DayFileIngest(src, f"{scratch}/loads", f"{scratch}/quarantine", f"{scratch}/ck")
+    job = DayFileIngest(src, f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/ck")
     _write_file(src, "exports/stock/2024-01-02/bars-a.json",
                 [_record("AAA", "2024-01-02"), "{truncated", ""], 1_700_000_000)
     first = run_day_file_ingest(spark, job)
@@ -158,6 +160,37 @@ def test_day_file_stream_takes_each_file_once_across_restarts(spark, scratch):
     assert run_day_file_ingest(spark, job).count() == 4
     quarantine = spark.read.parquet(job.quarantine_path).collect()
     assert [(q.line_number, q.text) for q in quarantine] == [(2, "{truncated")]
+    history = raw_history.read_history(spark, job.history("stock"))
+    assert sorted((r.symbol, str(r.date)) for r in history.collect()) == [
+        ("AAA", "2023-12-01"), ("AAA", "2024-01-02"), ("AAA", "2024-01-02")]
+
+
+def test_retried_batch_adds_only_what_is_missing(spark, scratch):
+    src = f"{scratch}/incoming"
+    job = DayFileIngest(src, f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/ck")
+    for m in ("stock", "forex", "crypto"):
+        raw_history.write_history(golden_raw(spark), job.history(m))
+    for m in ("stock", "forex", "tulips"):
+        _write_file(src, f"exports/{m}/2024-01-02/bars.json",
+                    [_record("AAA", "2024-01-02"), "5", _record("BBB", None)], 1_700_000_000)
+    lines = day_files.file_lines(spark.read.text(day_files.files_glob(src), lineSep="\n"))
+    append_batch(lines.filter("path like '%stock%'"), 0, job)
+    # As if the first attempt had stopped after the stock history.
+    os.remove(_only_file(job.batch_log, "done"))
+    for _ in range(2):
+        append_batch(lines, 0, job)
+    loads = read_loads(spark, job)
+    assert sorted((r.market, r.line_number, r.symbol) for r in loads.collect()) == [
+        ("forex", 1, "AAA"), ("forex", 3, "BBB"), ("stock", 1, "AAA"), ("stock", 3, "BBB")]
+    assert raw_history.read_history(spark, job.history("stock")).count() == golden_raw(spark).count() + 2
+    assert spark.read.parquet(job.quarantine_path).count() == 2 + 3      # no market is named tulips
+
+
+def _only_file(folder, state):
+    """The log file that holds this state."""
+    found = [f for f in glob.glob(f"{folder}/*.parquet") if pq.read_table(f)["state"][0].as_py() == state]
+    assert len(found) == 1
+    return found[0]
 
 
 def test_response_stream_equals_batch_flatten(spark, scratch):

@@ -49,6 +49,26 @@ def test_response_classification(spark):
             bar.request_id, bar.adjusted) == ("AAA", 1704229200000, 2.5, DAY, "r1", False)
 
 
+def test_extra_keys_of_any_shape_are_ignored(spark):
+    # made-up bodies with keys that the library doesn't know
+    ok = body("r1", 1704229200000, [{"T": "AAA", "v": 1, "x": {"T": 5, "request_id": [1]}}])
+    cases = [(200, ok), (200, ok[:-1] + ', "debug": {"T": 5, "results": 1}, "more": [[{"T": null}]]}')]
+    bars = responses.flatten_responses(_responses(spark, cases))
+    assert [(r.symbol, r.request_id) for r in bars.collect()] == [("AAA", "r1")] * 2
+    line = '{"symbol": "AAA", "x": {"symbol": 5, "date": 7}, "date": "2024-01-02"}'
+    lines = spark.createDataFrame([("p", 1, line)], "path string, line_number long, line string")
+    assert [r.symbol for r in day_files.good_records(day_files.parse_lines(lines)).collect()] == ["AAA"]
+
+
+def test_each_text_is_parsed_once(spark):
+    flat = responses.flatten_responses(_responses(spark, [(200, "{}")]))
+    lines = spark.createDataFrame([("p", 1, "{}")], "path string, line_number long, line string")
+    for df in (flat, responses.response_rejects(_responses(spark, [(200, "{}")])),
+               day_files.good_records(day_files.parse_lines(lines))):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
+
+
 def test_flatten_keeps_envelope_day_and_absent_keys_as_null(spark):
     bars = {r.symbol: r for r in responses.flatten_responses(golden_responses(spark)).collect()
             if r.date == dt.date(2023, 11, 20)}
@@ -142,6 +162,25 @@ def test_lines_from_files_number_lines(spark, scratch):
                    ("exports/forex/2024-01-02/bars-1.json", 3, '{"a": 2}')]
 
 
+def test_line_numbers_of_files_read_in_many_splits(spark, scratch):
+    import os
+    files = {"stock/2024-01-02/a.json": 3000, "stock/2024-01-03/b.json": 1, "forex/2024-01-02/c.json": 700}
+    for name, n in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/exports/{name}"), exist_ok=True)
+        with open(f"{scratch}/exports/{name}", "w") as fh:
+            fh.writelines(f"{name} {k}{'é' * (k % 50)}\n" if k % 7 else "\n" for k in range(1, n + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = day_files.lines_from_files(spark, scratch)
+        got = {(r.path, r.line_number): r.line for r in lines.collect()}
+        assert lines.select("path").distinct().count() == 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(f"exports/{name}", k): f"{name} {k}{'é' * (k % 50)}" if k % 7 else ""
+                   for name, n in files.items() for k in range(1, n + 1)}
+
+
 def test_replace_day_is_rerun_safe_and_append_is_not(spark, scratch):
     raw = golden_raw(spark)
     path = f"{scratch}/raw/stock_bars"
