@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barforge.plans import incremental, ingest
 from barforge.plans.models import MarketModels
-from barforge.schemas import RAW_COLUMNS
+from barforge.plans.stored_models import StoredModels, data_dictionary
+from barforge.schemas import RAW_COLUMNS, STAGED_DECLARED_TYPES
 from barforge.sources import day_files, raw_history, responses
 from barforge.streaming.day_files import DayFileIngest, append_batch, read_loads, run_day_file_ingest
 from barforge.streaming.responses import ResponseStream, run_response_stream
@@ -235,44 +236,70 @@ def test_two_daily_runs_equal_one_catch_up(spark, scratch):
     assert marts[0].count() == 3
 
 
-def test_refresh_after_reloading_a_day_equals_a_full_rebuild(spark):
-    from barforge.plans.refresh import ModelTables, refresh_models
-    raw = golden_raw(spark)
+MODEL_TABLES = ("prestaged", "staged", "dates", "prices", "fact", "mart")
+
+
+def _files(root):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/**/*.parquet", recursive=True)}
+
+
+def test_stored_models_follow_reloaded_dates_and_equal_a_full_build(spark, scratch):
+    raw = golden_raw(spark).unionByName(golden_raw(spark).limit(1).withColumn("date", F.lit(None).cast("date")))
     day2 = F.col("date") == F.lit("2023-11-21").cast("date")
     # the reload of day 2 changes AAA's open, drops BBB and holds an exact copy of AAA
     reloaded = (raw.filter(day2 & (F.col("symbol") == "AAA"))
                 .withColumn("open_price", F.lit(12.5))
                 .withColumn("request_id", F.lit("r2b")))
-    after = raw.filter(~day2).unionByName(reloaded).unionByName(reloaded)
+    after = raw.filter(~day2 | F.col("date").isNull()).unionByName(reloaded).unionByName(reloaded)
     dates = spark.createDataFrame([(dt.date(2023, 11, 21),)], "date date")
     for market in ("stock", "forex", "crypto"):
         ws = Workspace(spark)
-        before = ModelTables.of(MarketModels(raw, market, ws, tag="before_"))
-        refreshed = refresh_models(before, after, dates, market, ws)
-        full = MarketModels(after, market, ws, tag="full_")
-        for table in ("prestaged", "staged", "dates", "prices", "fact", "mart"):
-            got, want = getattr(refreshed, table), getattr(full, table)
-            assert _close(got.select(*want.columns)) == _close(want), (market, table)
+        store = StoredModels(spark, f"{scratch}/{market}", f"reload_{market}")
+        store.bring_up_to_date(raw, market, dates, ws)
+        for history, changed in ((after, dates), (after.filter(~day2 | F.col("date").isNull()), dates),
+                                 (after, dates.union(spark.createDataFrame([(None,)], "date date")))):
+            before = _files(store.root)
+            # a later session has only the folders
+            later = StoredModels(spark.newSession(), store.root, f"later_{market}")
+            later.bring_up_to_date(history, market, changed, ws)
+            full = MarketModels(history, market, ws, tag="full_")
+            for table in MODEL_TABLES:
+                got, want = getattr(later.models(market), table), getattr(full, table)
+                assert got.columns == want.columns
+                assert _close(got) == _close(want), (market, table)
+            other = {f: t for f, t in before.items() if "date=2023-11-20" in f}
+            assert other and other.items() <= _files(store.root).items()
+
+
+def test_stored_models_without_bars_describe_every_column(spark, scratch):
+    store = StoredModels(spark, scratch, "no_bars")
+    none = golden_raw(spark).limit(0)
+    for market in ("stock", "forex", "crypto"):
+        store.bring_up_to_date(none, market, none.select("date"), Workspace(spark))
+    rows = data_dictionary(store).collect()
+    assert len({r.table_name for r in rows}) == 18
+    assert all(r.table_description.strip() and r.column_description.strip() for r in rows)
+    types = {r.column_name: r.data_type for r in rows if r.table_name == "stg_stock"}
+    assert types == STAGED_DECLARED_TYPES
+    assert [r.column_name for r in rows if r.table_name == "dim_forex_prices"][:2] == ["id", "forex_id"]
+    assert all(store.models("crypto").__dict__[t].count() == 0 for t in MODEL_TABLES)
 
 
-def test_daily_load_with_previous_models_refreshes_only_the_day(spark, scratch):
-    from barforge.plans.refresh import ModelTables
+def test_daily_load_updates_stored_models_for_its_day_only(spark, scratch):
     saved = golden_responses(spark)
     markets = responses.market_paths(spark)
-    storage = ingest.Storage(raw_root=f"{scratch}/raw", rejects_path=f"{scratch}/rejects")
+    storage = ingest.Storage(raw_root=f"{scratch}/raw", rejects_path=f"{scratch}/rejects",
+                             models=StoredModels(spark, f"{scratch}/models", "daily_load"))
     for m in ("stock", "forex", "crypto"):
         raw_history.write_history(golden_raw(spark).limit(0), storage.raw(m))
     ingest.daily_market_load(spark, saved, markets, storage, "2023-11-20", Workspace(spark))
-    ws = Workspace(spark)
-    previous = {m: ModelTables.of(MarketModels(raw_history.read_history(spark, storage.raw(m)),
-                                               m, ws, tag="prev_"))
-                for m in ("stock", "forex", "crypto")}
-    ingest.daily_market_load(spark, saved, markets, storage, "2023-11-21", ws,
-                             previous_models=previous)
+    before = _files(storage.models.path("fact_stock_trading_volume"))
+    ingest.daily_market_load(spark, saved, markets, storage, "2023-11-21", Workspace(spark))
     after = raw_history.read_history(spark, storage.raw("stock"))
-    full = MarketModels(after, "stock", ws, tag="full_").mart
-    refreshed = ws.spark.read.parquet(ws.path("stock_refresh_agg_stock_avg"))
-    assert _close(refreshed) == _close(full)
+    full = MarketModels(after, "stock", Workspace(spark), tag="full_")
+    assert _close(spark.table("daily_load.agg_stock_avg")) == _close(full.mart)
+    assert _close(spark.table("daily_load.fact_stock_trading_volume")) == _close(full.fact)
+    assert before.items() <= _files(storage.models.path("fact_stock_trading_volume")).items()
 
 
 def test_original_chain_appends_on_every_run(spark, scratch):
