@@ -25,9 +25,9 @@ def date_dimension(staged: DataFrame) -> DataFrame:
 
 
 def price_dimension(staged: DataFrame, market: str | MarketSpec, *,
-                    id_mode: str = "hashed", keep: tuple[str, ...] = ()) -> DataFrame:
+                    id_mode: str = "hashed") -> DataFrame:
     """One row per staged bar: its own id, the bar's id, four prices, whole
-    trade count and adjusted flag; ``keep`` names further staging columns."""
+    trade count and adjusted flag."""
     spec = market_spec(market)
     own_id = (hashed_id(PRICE_SALT, spec.name, F.col("id")) if id_mode == "hashed"
               else random_id())
@@ -36,7 +36,7 @@ def price_dimension(staged: DataFrame, market: str | MarketSpec, *,
         F.col("id").alias(spec.id_column),
         "open_price", "close_price", "lowest_price", "highest_price",
         F.col("number_of_transaction").cast("long").alias("number_of_transaction"),
-        "adjusted", *keep,
+        "adjusted",
     )
 
 

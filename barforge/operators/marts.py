@@ -23,11 +23,15 @@ def symbol_averages(staged: DataFrame, prices: DataFrame,
     """
     spec = market_spec(market)
     p = prices.select(F.col(spec.id_column).alias("_p_key"),
-                      *[F.col(c).alias(f"_p_{c}") for c in PRICE_COLUMNS])
-    joined = (staged.select("id", "symbol", "number_of_transaction")
-              .join(p, F.col("id") == F.col("_p_key"), "left"))
-    return (joined.groupBy("symbol")
-            .agg(*[F.avg(f"_p_{c}").alias(f"avg_{c}") for c in PRICE_COLUMNS],
+                      *PRICE_COLUMNS)
+    return bar_averages(staged.select("id", "symbol", "number_of_transaction")
+                        .join(p, F.col("id") == F.col("_p_key"), "left"))
+
+
+def bar_averages(bars: DataFrame) -> DataFrame:
+    """The mart's averages per symbol over bars that carry their prices."""
+    return (bars.groupBy("symbol")
+            .agg(*[F.avg(c).alias(f"avg_{c}") for c in PRICE_COLUMNS],
                  F.avg(F.col("number_of_transaction").cast("long"))
                   .alias("avg_number_of_transaction"))
             .select(*MART_COLUMNS))
@@ -54,37 +58,3 @@ GROUP BY symbol
 ALL_MARKET_AVERAGES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{m}' AS market, * FROM ({SYMBOL_AVERAGES_SQL.format(raw_table=m + '_bars')})"
     for m in ("stock", "forex", "crypto"))
-
-
-def symbol_day_sums(staged: DataFrame, prices: DataFrame,
-                    market: str | MarketSpec) -> DataFrame:
-    """Per symbol and trade date: sums and non-NULL counts of the four prices
-    (from the price dimension) and of the whole trade count (from staging).
-
-    The symbol mart follows from these by summing over dates, so after a
-    reload only the reloaded dates' rows need recomputing; the table has one
-    row per symbol-day, far smaller than the bars.
-    """
-    spec = market_spec(market)
-    p = prices.select(F.col(spec.id_column).alias("_p_key"),
-                      *[F.col(c).alias(f"_p_{c}") for c in PRICE_COLUMNS])
-    joined = (staged.select("id", "symbol", "date", "number_of_transaction")
-              .join(p, F.col("id") == F.col("_p_key"), "left"))
-    values = [f"_p_{c}" for c in PRICE_COLUMNS] + ["number_of_transaction"]
-    names = list(PRICE_COLUMNS) + ["number_of_transaction"]
-    return (joined.groupBy("symbol", "date")
-            .agg(*[F.sum(F.col(v).cast("double")).alias(f"sum_{n}") for v, n in zip(values, names)],
-                 *[F.count(v).alias(f"n_{n}") for v, n in zip(values, names)]))
-
-
-def averages_from_sums(sums: DataFrame) -> DataFrame:
-    """The symbol mart from per-symbol-day sums: sum of sums over sum of
-    counts, NULL where a symbol has no value."""
-    names = list(PRICE_COLUMNS) + ["number_of_transaction"]
-    totals = sums.groupBy("symbol").agg(
-        *[F.sum(f"sum_{n}").alias(f"sum_{n}") for n in names],
-        *[F.sum(f"n_{n}").alias(f"n_{n}") for n in names])
-    return totals.select(
-        "symbol",
-        *[F.when(F.col(f"n_{n}") > 0, F.col(f"sum_{n}") / F.col(f"n_{n}")).alias(f"avg_{n}")
-          for n in names]).select(*MART_COLUMNS)

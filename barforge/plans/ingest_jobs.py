@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.markets import MARKET_NAMES
+from barforge.markets import MARKET_NAMES, market_spec
 from barforge.plans import ingest
 from barforge.plans.jobs import market_models
+from barforge.plans.reports import test_models
+from barforge.plans.stored_models import StoredModels, model_columns
+from barforge.plans.stored_models import data_dictionary as columns_described
 from barforge.sources import day_files, landing, raw_history, responses
 from barforge.sources.model_tables import write_model_table as write_documented_table
 from barforge.schemas import RAW_BAR
@@ -32,11 +35,14 @@ def _latest_export_day(lines: DataFrame, market: str) -> str | None:
                         .select(day_files.path_date(F.col("path")).alias("date")))
 
 
-def _storage(spark: SparkSession, data_dir: str, ws: Workspace,
-             markets=MARKET_NAMES) -> ingest.Storage:
-    storage = ingest.Storage(raw_root=ws.path("raw"), rejects_path=ws.path("rejects"))
-    for m in markets:
+def _create_histories(spark: SparkSession, data_dir: str, storage: ingest.Storage) -> None:
+    for m in MARKET_NAMES:
         raw_history.write_history(read_raw(spark, data_dir, m), storage.raw(m))
+
+
+def _storage(spark: SparkSession, data_dir: str, ws: Workspace) -> ingest.Storage:
+    storage = ingest.Storage(raw_root=ws.path("raw"), rejects_path=ws.path("rejects"))
+    _create_histories(spark, data_dir, storage)
     return storage
 
 
@@ -198,17 +204,79 @@ def backfill_load_range(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     start, end = _history_span(spark, data_dir)
     storage = ingest.Storage(raw_root=ws.path("raw"), rejects_path=ws.path("rejects"))
-
-    def create_histories() -> None:
-        for m in MARKET_NAMES:
-            raw_history.write_history(read_raw(spark, data_dir, m), storage.raw(m))
-
     return ingest.backfill_load_range(
         spark, read_table(spark, data_dir, "api_responses"),
         read_table(spark, data_dir, "market_specs"), storage, start, end, ws,
         raise_on_failure=False,
         raw={m: read_raw(spark, data_dir, m) for m in MARKET_NAMES},
-        before_load=create_histories)
+        before_load=lambda: _create_histories(spark, data_dir, storage))
+
+
+def fetch_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch-up over the dates that api_recordings covers, with its recorded
+    answers in place of the network."""
+    ws = Workspace(spark)
+    markets = read_table(spark, data_dir, "market_specs")
+    recordings = read_table(spark, data_dir, "api_recordings")
+    at = F.to_date(F.substring_index("path", "/", -1))
+    days = (recordings.select("path", at.alias("date"))
+            .join(F.broadcast(markets), F.col("path") == responses.request_path(
+                F.col("locale"), F.col("market_path"), F.col("date")))
+            .agg(F.min("date").alias("first"), F.max("date").alias("last")).first())
+    day = lambda x: F.lit(x).cast("date")
+    storage = ingest.Storage(raw_root=ws.path("raw"), rejects_path=ws.path("rejects"))
+    return ingest.fetch_missing_days(
+        spark, lambda plan: responses.replay_responses(plan, recordings), markets, storage,
+        day(days.first), day(days.last), ws, raise_on_failure=False,
+        raw={m: read_raw(spark, data_dir, m) for m in MARKET_NAMES},
+        before_load=lambda: _create_histories(spark, data_dir, storage))
+
+
+def stored_models(spark: SparkSession, ws: Workspace) -> StoredModels:
+    """Models that a run stores in its own folder and database."""
+    return StoredModels(spark, ws.path("models"), f"barforge_{ws.run_id}")
+
+
+def refresh_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all models without the latest trade date, then add that date in a
+    new session, which finds only the stored tables and the raw histories."""
+    ws = Workspace(spark)
+    store = stored_models(spark, ws)
+
+    def rows(session: SparkSession) -> dict[str, int]:
+        return {table: session.table(f"{store.database}.{table}").count()
+                for m in MARKET_NAMES for table in model_columns(market_spec(m))}
+
+    latest = {m: read_raw(spark, data_dir, m).agg(F.max("date").alias("date")) for m in MARKET_NAMES}
+    for m in MARKET_NAMES:
+        earlier = read_raw(spark, data_dir, m).join(F.broadcast(latest[m]), "date", "left_anti")
+        store.build(earlier, m, ws)
+    store.register()
+    before = rows(spark)
+
+    later = spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    store = StoredModels(later, store.root, store.database)
+    ws = Workspace(later)
+    for m in MARKET_NAMES:
+        raw = read_raw(later, data_dir, m)
+        day = raw.agg(F.max("date").alias("date")).filter(F.col("date").isNotNull())
+        store.bring_up_to_date(raw, m, day, ws)
+    test_models([store.models(m) for m in MARKET_NAMES], ws, raise_on_failure=False)
+    after = rows(later)
+    return spark.createDataFrame(
+        [(table, m, before[table], after[table]) for m in MARKET_NAMES for table in model_columns(market_spec(m))],
+        "table_name string, market string, rows_before bigint, rows_after bigint")
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types and descriptions of all stored models' columns, read from the catalog."""
+    ws = Workspace(spark)
+    store = stored_models(spark, ws)
+    for m in MARKET_NAMES:
+        store.build(read_raw(spark, data_dir, m), m, ws)
+    store.register()
+    return columns_described(store)
 
 
 def daily_ingest_append(spark: SparkSession, data_dir: str, market: str = "stock") -> DataFrame:

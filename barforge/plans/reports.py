@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barforge.markets import MARKET_NAMES, market_spec
-from barforge.operators import history, quality
+from barforge.operators import analysis, history, quality
 from barforge.plans.jobs import market_models, union_all
 from barforge.plans.models import MarketModels
+from barforge.operators.marts import label_market
+from barforge.sources import day_files, responses
 from barforge.sources.tables import read_raw, read_table
 from barforge.workspace import Workspace
 
@@ -121,3 +124,48 @@ def check_contract(spark: SparkSession, data_dir: str, *,
     if raise_on_violation:
         quality.raise_on_contract_violations(contract)
     return contract
+
+
+def _analysed(spark: SparkSession, data_dir: str, report) -> DataFrame:
+    return _each_market(spark, data_dir, lambda raw, market: label_market(report(raw), market))
+
+
+def symbol_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.symbol_gaps)
+
+
+def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.daily_top_movers)
+
+
+def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.monthly_bars)
+
+
+def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.price_trends)
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.market_index)
+
+
+def symbol_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.symbol_risk)
+
+
+def seasonal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.seasonal_volume)
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols fetched, exported and loaded per market and date of the saved responses and day files."""
+    saved = read_table(spark, data_dir, "api_responses")
+    lines = read_table(spark, data_dir, "day_file_lines").filter(F.col("path").startswith("exports/")).select(
+        "*", day_files.path_market(F.col("path")).alias("market"), day_files.path_date(F.col("path")).alias("date"))
+    markets = read_table(spark, data_dir, "market_specs").select("market")
+    days = saved.select("market", "date").union(lines.select("market", "date")).dropna().join(markets, "market", "left_semi")
+    exported = day_files.parse_lines(lines).filter(F.col("line_status") == "good")
+    loaded = union_all([label_market(read_raw(spark, data_dir, m).select("date", "symbol"), m) for m in MARKET_NAMES])
+    return analysis.ingest_audit(responses.flatten_responses(saved).select("market", "date", "symbol"),
+                                 exported.select("market", "date", "record.symbol"), loaded, days)

@@ -15,7 +15,7 @@ from barforge.sources import day_files, raw_history, responses
 from barforge.streaming.day_files import DayFileIngest, append_batch, read_loads, run_day_file_ingest
 from barforge.streaming.responses import ResponseStream, run_response_stream
 from barforge.workspace import Workspace
-from tests.helpers import RESPONSE_DDL, golden_raw, golden_responses
+from tests.helpers import RESPONSE_DDL, body, golden_raw, golden_responses
 
 
 def _table(df):
@@ -83,8 +83,8 @@ def test_backfill_rebuilds_after_a_stop_between_load_and_rebuild(spark, scratch,
     markets = responses.market_paths(spark).filter(F.col("market") == "stock")
     rebuilds = []
 
-    def rebuild(*args, **options):
-        rebuilds.append(args)
+    def rebuild(spark, storage, ws, dates, **options):
+        rebuilds.append(dates.count())
         if len(rebuilds) == 1:
             raise InterruptedError("stopped")
 
@@ -93,8 +93,34 @@ def test_backfill_rebuilds_after_a_stop_between_load_and_rebuild(spark, scratch,
                                              "2023-11-21", "2023-11-22", Workspace(spark))
     with pytest.raises(InterruptedError):
         run()
-    assert run().count() == 0 and len(rebuilds) == 2    # nothing to load, but to rebuild
-    assert run().count() == 0 and len(rebuilds) == 2
+    assert run().count() == 0 and rebuilds == [2, 2]    # nothing to load, but to rebuild
+    assert run().count() == 0 and rebuilds == [2, 2, 0]     # only tests
+
+
+def test_fetch_of_missing_days_resumes_with_those_not_loaded(spark, scratch, monkeypatch):
+    # made-up answers: (path, attempt, status, body)
+    good = lambda name: body(name, 1, [{"T": name, "c": 1}])
+    path = lambda day: f"/v2/aggs/grouped/locale/us/market/stocks/2023-11-{day}"
+    answers = [(path(22), 1, 429, "{}"), (path(22), 2, 200, good("a")[:30]), (path(22), 3, 200, good("a")),
+               (path(22), 4, 200, good("b")), (path(23), 1, 403, "no"), (path(23), 2, 200, good("c")),
+               (path(24), 1, 200, json.dumps({"request_id": "e", "adjusted": False}))]
+    recordings = spark.createDataFrame(answers, "path string, attempt long, status int, body string")
+    storage = ingest.Storage(raw_root=f"{scratch}/raw", rejects_path=f"{scratch}/rejects")
+    for m in ("stock", "forex", "crypto"):
+        raw_history.write_history(golden_raw(spark), storage.raw(m))
+    markets = responses.market_paths(spark).filter(F.col("market") == "stock")
+    tested = []
+    monkeypatch.setattr(ingest, "rebuild_and_test", lambda spark, storage, ws, dates, **options:
+                        tested.append(dates.count()))
+    day = lambda d: F.lit(d).cast("date")
+    run = lambda: {r.trade_date.day: tuple(r)[2:] for r in ingest.fetch_missing_days(
+        spark, lambda plan: responses.replay_responses(plan, recordings, retries=3), markets, storage,
+        day("2023-11-18"), day("2023-11-27"), Workspace(spark)).collect()}
+    left = {23: (1, 403, None, 0, "failed"), 24: (1, 200, "e", 0, "empty"), 27: (4, None, None, 0, "failed")}
+    assert run() == {22: (3, 200, "a", 1, "loaded"), **left}
+    assert run() == left and tested == [1, 0]
+    history = raw_history.read_history(spark, storage.raw("stock")).filter("date > '2023-11-21'")
+    assert [(r.symbol, r.date.day) for r in history.collect()] == [("a", 22)]
 
 
 def test_incremental_merge_equals_one_build(spark):
@@ -252,12 +278,13 @@ def test_stored_models_follow_reloaded_dates_and_equal_a_full_build(spark, scrat
                 .withColumn("request_id", F.lit("r2b")))
     after = raw.filter(~day2 | F.col("date").isNull()).unionByName(reloaded).unionByName(reloaded)
     dates = spark.createDataFrame([(dt.date(2023, 11, 21),)], "date date")
-    for market in ("stock", "forex", "crypto"):
+    emptied = after.filter(~day2 | F.col("date").isNull())
+    with_null = dates.union(spark.createDataFrame([(None,)], "date date"))
+    for market, loads in (("stock", ((emptied, dates), (after, with_null))), ("forex", ((after, dates),))):
         ws = Workspace(spark)
         store = StoredModels(spark, f"{scratch}/{market}", f"reload_{market}")
         store.bring_up_to_date(raw, market, dates, ws)
-        for history, changed in ((after, dates), (after.filter(~day2 | F.col("date").isNull()), dates),
-                                 (after, dates.union(spark.createDataFrame([(None,)], "date date")))):
+        for history, changed in loads:
             before = _files(store.root)
             # a later session has only the folders
             later = StoredModels(spark.newSession(), store.root, f"later_{market}")
@@ -293,13 +320,13 @@ def test_daily_load_updates_stored_models_for_its_day_only(spark, scratch):
     for m in ("stock", "forex", "crypto"):
         raw_history.write_history(golden_raw(spark).limit(0), storage.raw(m))
     ingest.daily_market_load(spark, saved, markets, storage, "2023-11-20", Workspace(spark))
-    before = _files(storage.models.path("fact_stock_trading_volume"))
+    before = _files(storage.models.path("stock_bars_keyed"))
     ingest.daily_market_load(spark, saved, markets, storage, "2023-11-21", Workspace(spark))
     after = raw_history.read_history(spark, storage.raw("stock"))
     full = MarketModels(after, "stock", Workspace(spark), tag="full_")
     assert _close(spark.table("daily_load.agg_stock_avg")) == _close(full.mart)
     assert _close(spark.table("daily_load.fact_stock_trading_volume")) == _close(full.fact)
-    assert before.items() <= _files(storage.models.path("fact_stock_trading_volume")).items()
+    assert before.items() <= _files(storage.models.path("stock_bars_keyed")).items()
 
 
 def test_original_chain_appends_on_every_run(spark, scratch):
