@@ -130,7 +130,8 @@ def align(index: BenchmarkIndex, segment: np.ndarray, plain: np.ndarray, start:
 
 
 def find_items(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Rows of (text, item, edits, start byte, end byte) for the segments found."""
+    """Rows of (text, item, edits, start byte, end byte) for the segments found; bytes count from the text's start."""
+    begin = offsets
     plain, offsets, place = plain_text(data, offsets)
     keys = gram_keys(plain)
     hit = np.flatnonzero(index.seen[keys >> np.uint64(42)]) if len(index.grams) else np.zeros(0, int)
@@ -159,8 +160,8 @@ def find_items(index: BenchmarkIndex, data: np.ndarray, offsets: np.ndarray) ->
                           int(4 * index.edits.max()) + 3)
         good = best <= edits
         start = np.maximum(end - index.lengths[s], offsets[t])[good]
-        out.append(np.stack([t[good], index.items[s[good]], best[good], place[start],
-                             place[np.maximum(end[good] - 1, start)] + 1], axis=1))
+        out.append(np.stack([t[good], index.items[s[good]], best[good], place[start] - begin[t[good]],
+                             place[np.maximum(end[good] - 1, start)] + 1 - begin[t[good]]], axis=1))
     return np.concatenate([np.zeros((0, 5), np.int64), *out])
 
 

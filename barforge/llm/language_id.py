@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from barforge.llm.hashing import text_chunks
+from barforge.llm.hashing import slices, text_chunks
 from barforge.sources.tables import read_table
 from barforge.workspace import Workspace
 
@@ -39,7 +39,7 @@ def run_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches, 1024):
             languages = np.array(batch.column("lang").to_pylist(), object)
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 for lang in set(languages[first:end].tolist()):
@@ -67,7 +67,7 @@ def _text_evidence(texts: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
-        for batch in batches:
+        for batch in slices(batches, 1024):
             parts = []
             for _, _, data, offsets in text_chunks(batch.column("text")):
                 total = np.zeros((len(offsets) - 1, weights.shape[1]))

@@ -4,9 +4,9 @@ A gram is the shortest run of lines from some line on that holds GRAM_WORDS
 words.  Of the grams that start within WINDOW_WORDS words of a line, the one
 with the smallest hash is a fingerprint, so every repeated run of lines with
 GRAM_WORDS + WINDOW_WORDS words has one, wherever it stands.  Fingerprints are
-joined with their first and their previous occurrence, never with each other,
-and a match is followed line by line both ways as far as the neighbouring
-fingerprints, which carry it on.
+joined with their first and their previous occurrence, never with each other.
+A match is followed line by line both ways, up to the next match of the same
+two texts in step with it, or else as far as a run without one can reach.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from barforge.workspace import Workspace
 
 GRAM_WORDS = 20
 WINDOW_WORDS = 20
+SLICE_IDS = 1 << 14     # a line that very many texts hold looks for its previous one among so many ids
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -33,17 +34,20 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The selected grams: id, k (first line), key, and the neighbouring ones' k."""
+    """The selected grams: id, k (first line), key, and the lines that a run
+    whose only or outermost fingerprint this is can reach (low, high)."""
     by_words = Window.partitionBy("id").orderBy("before")
     gram = by_words.rangeBetween(0, GRAM_WORDS - 1)
     near = by_words.rangeBetween(0, WINDOW_WORDS - 1)
-    order = Window.partitionBy("id").orderBy("k")
-    grams = lines.select("id", "k", "before", F.sum("words").over(gram).alias("held"),
-                         F.xxhash64(F.collect_list("hash").over(gram)).alias("key"))
-    whole = F.when(F.col("held") >= GRAM_WORDS, F.struct("key", "k"))
+    # A run that began earlier, or went on longer, would hold another whole window and so another fingerprint.
+    low = F.min("k").over(by_words.rangeBetween(1 - WINDOW_WORDS, 0))
+    reach = F.max("k").over(by_words.rangeBetween(0, GRAM_WORDS + WINDOW_WORDS - 1))
+    grams = lines.select("id", "k", "before", F.sum("words").over(gram).alias("held"), low.alias("low"),
+                         reach.alias("reach"), F.xxhash64(F.collect_list("hash").over(gram)).alias("key"))
+    grams = grams.withColumn("high", F.coalesce(F.lead("reach").over(by_words), "k"))
+    whole = F.when(F.col("held") >= GRAM_WORDS, F.struct("key", "k", "low", "high"))
     return (grams.select("id", F.min(whole).over(near).alias("one")).where("one is not null")
-                 .select("id", "one.k", "one.key").distinct()
-                 .select("*", F.lag("k").over(order).alias("last_k"), F.lead("k").over(order).alias("next_k")))
+                 .select("id", "one.*").distinct())
 
 
 def repeated_lines(ws: Workspace, docs: DataFrame) -> DataFrame:
@@ -52,15 +56,16 @@ def repeated_lines(ws: Workspace, docs: DataFrame) -> DataFrame:
     grams = ws.store(_fingerprints(lines), "fingerprints")
     first = (grams.groupBy("key").agg(F.min(F.struct("id", "k")).alias("source"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"))
-    previous = Window.partitionBy("key").orderBy("id", "k")
+    previous = Window.partitionBy("key", F.xxhash64(F.floor(F.col("id") / SLICE_IDS))).orderBy("id", "k")
     later = (grams.join(first, "key").where("struct(id, k) > source")
                   .unionByName(grams.withColumn("source", F.lag(F.struct("id", "k")).over(previous))
                                     .where("source is not null"))
                   .distinct())
-    reach = F.sequence(F.coalesce(F.col("last_k") + 1, F.lit(1)),
-                       F.coalesce(F.col("next_k") - 1, F.col("k") + WINDOW_WORDS + GRAM_WORDS))
-    tested = later.select("id", F.col("source.id").alias("source_id"), F.col("k").alias("anchor"),
-                          (F.col("k") - F.col("source.k")).alias("shift"), F.explode(reach).alias("k"))
+    later = later.withColumn("source_id", F.col("source.id")).withColumn("shift", F.col("k") - F.col("source.k"))
+    in_step = Window.partitionBy("id", "source_id", "shift").orderBy("k")
+    reach = F.sequence(F.greatest("low", F.coalesce(F.lag("k").over(in_step) + 1, "low")),
+                       F.least("high", F.coalesce(F.lead("k").over(in_step) - 1, "high")))
+    tested = later.withColumn("reach", reach).select("id", "source_id", "shift", F.explode("reach").alias("k"))
     source = lines.select(F.col("id").alias("source_id"), F.col("k").alias("source_k"), F.col("hash").alias("source_hash"))
     same = (tested.join(lines.select("id", "k", "line", "hash", "words"), ["id", "k"])
                   .withColumn("source_k", F.col("k") - F.col("shift"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from barforge.llm.components import connected_components
-from barforge.llm.hashing import mix, shingle_sets
+from barforge.llm.hashing import mix, shingle_sets, slices
 from barforge.sources.tables import read_table
 from barforge.workspace import Workspace
 
@@ -63,7 +63,7 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sizes, one, two, signatures = [], [], [], []
         for own in shingle_sets(batch.column("text"), SHINGLE_WORDS):
             sizes.append(len(own))
@@ -71,21 +71,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             two.append(np.bitwise_xor.reduce(mix(own + np.uint64(99))) if len(own) else np.uint64(0))
             if len(own):
                 signatures.append(signature(own))
-        keys = [band_keys(np.stack(signatures[i:i + 256])).ravel()
-                for i in range(0, len(signatures), 256)]
-        flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+        flat = band_keys(np.stack(signatures)).ravel() if signatures else np.zeros(0, np.uint64)
         offsets = np.concatenate(([0], np.cumsum(np.array(sizes, int) > 0) * BANDS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array(sizes, pa.int64()),
             pa.array(np.array(one, np.uint64).view(np.int64)),
             pa.array(np.array(two, np.uint64).view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64))),
         ], ["id", "n_shingles", "set_1", "set_2", "bands"])
 
 
 def _looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What blocks of texts are compared by: a byte of each bin, and 32 bits of each hash of a small set."""
-    for batch in batches:
+    for batch in slices(batches):
         own = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
         ids = batch.column("id").filter(pa.array([len(x) > 0 for x in own], pa.bool_()))
         own = [x for x in own if len(x)]
@@ -98,15 +96,13 @@ def _looks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in range(0, batch.num_rows, 256):
-            part = batch.slice(chunk, 256)
-            own = list(shingle_sets(part.column("text"), SHINGLE_WORDS))
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(np.concatenate(own).view(np.int64)))],
-                ["id", "shingles"])
+    for part in slices(batches):
+        own = list(shingle_sets(part.column("text"), SHINGLE_WORDS))
+        offsets = np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [part.column("id"), pa.ListArray.from_arrays(
+                pa.array(offsets), pa.array(np.concatenate(own).view(np.int64)))],
+            ["id", "shingles"])
 
 
 def _chosen(ws: Workspace, texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -249,13 +245,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str = "doc_
     looks = ws.store(_chosen(ws, texts, split.select("id"))
                           .mapInArrow(_looks, "id bigint, n_shingles bigint, bins binary, hashes binary"), "looks")
     for best_only in (True, False):
-        across = _pairs_across(split, looks, best_only).join(pairs, ["a", "b"], "left_anti")
-        across = ws.store(across, "pairs_across")
+        likely = ws.store(_pairs_across(split, looks, best_only), "likely_pairs")
+        across = ws.store(likely.join(pairs, ["a", "b"], "left_anti"), "pairs_across")
         more = ws.store(_confirmed(ws, texts, across).distinct(), "confirmed_across")
         if not more.isEmpty():
             links = links.unionByName(more)
             components = connected_components(ws, links)
-        refused = across.join(more, ["a", "b"], "left_anti")
+        # Pairs refused before this pass count too: such a text named no other partner in it.
+        refused = likely.join(more, ["a", "b"], "left_anti")
         if not best_only or refused.isEmpty():
             break       # every proposed pair joined its components, so none is left
         # Only texts whose best partner was refused can have another one there.

@@ -25,6 +25,9 @@ def test_finds_edited_passages_and_nothing_else(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 0), (2, 2), (6, 3), (6, None), (7, 1)}
     one = next(r for r in got if r.doc_id == 1)
     assert docs[0][1][one.start_byte:one.end_byte] == items[0] and one.edits == 0
+    # Bytes count from the start of each text, not only of the first one.
+    later = next(r for r in got if (r.doc_id, r.item_id) == (6, 3))
+    assert docs[5][1][later.start_byte:later.end_byte].strip() in items[3]
 
 
 def test_empty_tables(spark):

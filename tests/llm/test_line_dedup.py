@@ -34,3 +34,19 @@ def test_removes_later_copies_only(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_whole_passages_between_unrelated_lines_go(spark):
+    """Every later copy of a passage of 60 words or more goes, to its last line; all lines are made up."""
+    rng = random.Random(8)
+    own = lambda n: [made_up_line(rng, rng.choice([1, 3, 8, 12, 25])) for _ in range(n)]
+    rows, want = [], {}
+    for k in range(250):
+        passage = []
+        while sum(len(line.split()) for line in passage) < 60:
+            passage += own(1)
+        first, before, after = own(3) + passage + own(4), own(rng.randrange(5)), own(rng.randrange(5))
+        rows += [(2 * k, "\n".join(first)), (2 * k + 1, "\n".join(before + passage + after))]
+        want |= {2 * k: "\n".join(first), 2 * k + 1: "\n".join(before + after)}
+    out = remove_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in out.collect()} == want
