@@ -243,16 +243,15 @@ def refresh_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     store = stored_models(spark, ws)
 
-    def rows(session: SparkSession) -> dict[str, int]:
-        return {table: session.table(f"{store.database}.{table}").count()
-                for m in MARKET_NAMES for table in model_columns(market_spec(m))}
+    def rows(store: StoredModels) -> dict[str, int]:
+        return {name: table.count() for m in MARKET_NAMES for name, table in store.models(m).named().items()}
 
     latest = {m: read_raw(spark, data_dir, m).agg(F.max("date").alias("date")) for m in MARKET_NAMES}
     for m in MARKET_NAMES:
         earlier = read_raw(spark, data_dir, m).join(F.broadcast(latest[m]), "date", "left_anti")
         store.build(earlier, m, ws)
     store.register()
-    before = rows(spark)
+    before = rows(store)
 
     later = spark.newSession()
     later.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
@@ -263,7 +262,7 @@ def refresh_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
         day = raw.agg(F.max("date").alias("date")).filter(F.col("date").isNotNull())
         store.bring_up_to_date(raw, m, day, ws)
     test_models([store.models(m) for m in MARKET_NAMES], ws, raise_on_failure=False)
-    after = rows(later)
+    after = rows(store)
     return spark.createDataFrame(
         [(table, m, before[table], after[table]) for m in MARKET_NAMES for table in model_columns(market_spec(m))],
         "table_name string, market string, rows_before bigint, rows_after bigint")

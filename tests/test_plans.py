@@ -293,6 +293,10 @@ def test_stored_models_follow_reloaded_dates_and_equal_a_full_build(spark, scrat
             for table in MODEL_TABLES:
                 got, want = getattr(later.models(market), table), getattr(full, table)
                 assert got.columns == want.columns
+            assert {t: later.spark.table(f"later_{market}.{t}").count() for t in later.models(market).named()} == \
+                {t: df.count() for t, df in later.models(market).named().items()}
+            for table in MODEL_TABLES:
+                got, want = getattr(later.models(market), table), getattr(full, table)
                 assert _close(got) == _close(want), (market, table)
             other = {f: t for f, t in before.items() if "date=2023-11-20" in f}
             assert other and other.items() <= _files(store.root).items()
