@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.markets import MARKET_NAMES, market_spec
-from barforge.plans import ingest
+from barforge.plans import ingest, recovery
 from barforge.plans.jobs import market_models
 from barforge.plans.reports import test_models
 from barforge.plans.stored_models import StoredModels, model_columns
@@ -232,6 +232,17 @@ def fetch_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
         before_load=lambda: _create_histories(spark, data_dir, storage))
 
 
+def recover_lost_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of the saved responses and day files that raw history lacks, added to it."""
+    ws = Workspace(spark)
+    storage = ingest.Storage(raw_root=ws.path("raw"), rejects_path=ws.path("rejects"))
+    return recovery.recover_lost_bars(
+        spark, read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "day_file_lines"),
+        read_table(spark, data_dir, "market_specs"), storage, ws, raise_on_failure=False,
+        raw={m: read_raw(spark, data_dir, m) for m in MARKET_NAMES},
+        before_load=lambda: _create_histories(spark, data_dir, storage))
+
+
 def stored_models(spark: SparkSession, ws: Workspace) -> StoredModels:
     """Models that a run stores in its own folder and database."""
     return StoredModels(spark, ws.path("models"), f"barforge_{ws.run_id}")

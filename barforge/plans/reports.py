@@ -154,6 +154,10 @@ def symbol_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysed(spark, data_dir, analysis.symbol_risk)
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _analysed(spark, data_dir, analysis.momentum_backtest)
+
+
 def seasonal_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysed(spark, data_dir, analysis.seasonal_volume)
 
