@@ -1,10 +1,11 @@
 """Find personal data, and words that give it away, with DataFrame operations only.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form.  Each distinct one is a protected entity.  Words near it are
-counted over the corpus: a word that occurs in several different passages, most
-of them beside the same entity, reveals that entity almost as well as its
-number does.  Where the information such a word gives passes the disclosure
+their form.  Each distinct one is a protected entity, and so is each kind of
+them.  Words near it are counted over the corpus: a word that occurs in several
+different passages, most of them beside the same entity, reveals that entity
+almost as well as its number does; one that mostly stands beside e-mail
+addresses gives away that there was one.  Where the information such a word gives passes the disclosure
 thresholds, the word itself is marked in every text.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from barforge.operators.joins import sized_side
 from barforge.sources.tables import read_table
 from barforge.workspace import Workspace
 
@@ -79,6 +81,11 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) >= 3))
 
 
+def _entities(span: Column) -> Column:
+    """What a span gives away: its own value and its kind."""
+    return F.array(F.lower(span["found"]), F.get(F.array(*[F.lit(k) for k in KINDS]), span["kind"]))
+
+
 def revealing_terms(ws: Workspace, found: DataFrame) -> DataFrame:
     """(id, terms): the words to hide in each text, from (id, text, base)."""
     span = F.col("span")
@@ -91,7 +98,7 @@ def revealing_terms(ws: Workspace, found: DataFrame) -> DataFrame:
     holders = found.where(F.size("base") > 0)
     # Copies of a passage are one piece of evidence.
     beside = (holders.select("text", F.explode("base").alias("span"))
-                     .select(F.lower(span["found"]).alias("entity"), passage(span).alias("passage")).distinct())
+                     .select(F.explode(_entities(span)).alias("entity"), passage(span).alias("passage")).distinct())
     entities = (beside.groupBy("entity").agg(F.count("*").alias("passages"))
                       .where(F.col("passages") >= MIN_PASSAGES).select("entity"))
     evident = ws.store(
@@ -100,24 +107,25 @@ def revealing_terms(ws: Workspace, found: DataFrame) -> DataFrame:
               .groupBy("entity", "term").agg(F.count("*").alias("passages"))
               .where(F.col("passages") >= MIN_PASSAGES).select("entity", "term"), "evident_terms")
     # Shares are of documents, each counted once.  A term has letters only, so it ends at the first space.
-    pairs = F.flatten(F.transform("base", lambda s: F.transform(
-        _terms(passage(s)), lambda term: F.concat_ws(" ", term, F.lower(s["found"])))))
+    pairs = F.flatten(F.transform("base", lambda s: F.flatten(F.transform(_entities(s), lambda entity: F.transform(
+        _terms(passage(s)), lambda term: F.concat_ws(" ", term, entity))))))
     together = (holders.select(F.explode(F.array_distinct(pairs)).alias("pair"))
                        .groupBy("pair").agg(F.count("*").alias("together"))
                        .join(evident.withColumn("pair", F.concat_ws(" ", "term", "entity")), "pair").drop("pair"))
     together = ws.store(together, "together")
-    mentions = (holders.select(F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["found"])))).alias("entity"))
+    mentions = (holders.select(F.explode(F.array_distinct(F.flatten(F.transform("base", _entities)))).alias("entity"))
                        .groupBy("entity").agg(F.count("*").alias("mentions")))
-    holding = (found.select("id", F.explode(_terms(F.col("text"))).alias("term"))
-                    .join(together.select("term").distinct(), "term", "left_semi"))
-    holding = ws.store(holding, "holding")
+    # Documents are counted for every word before anything is joined; texts are listed only for revealing words.
+    words = found.select("id", F.explode(_terms(F.col("text"))).alias("term"))
+    docs = words.groupBy("term").agg(F.count("*").alias("docs"))
     n = found.agg(F.count("*").alias("n"))
     share = F.col("together") / F.col("docs")
-    revealing = (together.join(holding.groupBy("term").agg(F.count("*").alias("docs")), "term")
-                         .join(mentions, "entity").crossJoin(F.broadcast(n))      # one row
-                         .where((share >= MIN_SHARE) & (F.log2(share * F.col("n") / F.col("mentions")) >= MIN_BITS)))
-    return (holding.join(revealing.select("term").distinct(), "term", "left_semi")
-                   .groupBy("id").agg(F.collect_set("term").alias("terms")))
+    revealing = ws.store(
+        together.join(docs, "term").join(mentions, "entity").crossJoin(F.broadcast(n))      # one row
+                .where((share >= MIN_SHARE) & (F.log2(share * F.col("n") / F.col("mentions")) >= MIN_BITS))
+                .select("term").distinct(), "revealing_terms")
+    return (words.join(sized_side(revealing), "term", "left_semi")
+                 .groupBy("id").agg(F.collect_set("term").alias("terms")))
 
 
 def find_private_data(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id",

@@ -21,7 +21,7 @@ from barforge.sources.tables import read_table
 
 STEM_LETTERS = range(4, 9)
 MIN_EVIDENCE = 14.0         # log-likelihood ratio against chance, over all stems
-MAX_STEMS = 20_000          # strongest ones kept; each needs several toxic documents
+LABELLED_ROWS = 200_000     # about as many labels, picked by a hash of their id, are learned from
 THRESHOLD = 0.7
 KNOWN_WORDS = 500_000       # judged words that a task remembers
 
@@ -105,6 +105,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def label_sample(labels: DataFrame, id_column: str = "doc_id", rows: int = LABELLED_ROWS) -> DataFrame:
+    """About ``rows`` of the labels that are not null, or all if there are fewer.
+
+    The bound keeps them small enough to send to every task that reads texts,
+    and the lexicon learned from these texts small enough for a task's memory.
+    """
+    labels = labels.where("toxic is not null")
+    share = rows / max(labels.count(), rows)
+    return labels.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def train(labelled: DataFrame) -> tuple[dict[str, float], float, dict[str, int]]:
     """Stems with their weights, the bias, and letter-triple counts, from (text, toxic)."""
     counts = (labelled.where("toxic is not null").select("text", "toxic")
@@ -120,7 +131,7 @@ def train(labelled: DataFrame) -> tuple[dict[str, float], float, dict[str, int]]
     evidence = (F.col("toxic") * F.log(share / base)
                 + F.when(share < 1, (F.col("docs") - F.col("toxic")) * F.log((1 - share) / (1 - base))).otherwise(0.0))
     stems = (counts.where("kind = 'stem' and key <> '' and 2 * toxic > docs").withColumn("evidence", evidence)
-                   .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "key").limit(MAX_STEMS).collect())
+                   .where(F.col("evidence") >= MIN_EVIDENCE).collect())
     bias = math.log(base / (1 - base))
     known = {r.key: r for r in stems}
     # A longer stem that explains a shorter one's toxic documents better replaces it.
@@ -129,8 +140,7 @@ def train(labelled: DataFrame) -> tuple[dict[str, float], float, dict[str, int]]
              and r.docs - r.toxic < known[r.key[:n]].docs - known[r.key[:n]].toxic}
     weights = {r.key: math.log((r.toxic + 0.5) / (r.docs - r.toxic + 0.5)) - bias
                for r in stems if r.key not in vague}
-    grams = {r.key: r.docs for r in counts.where("kind = 'gram' and docs > 1")
-             .orderBy(F.desc("docs"), "key").limit(200_000).collect()}
+    grams = {r.key: r.docs for r in counts.where("kind = 'gram' and docs > 1").collect()}
     counts.unpersist()
     return weights, bias, grams
 
@@ -139,7 +149,8 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labelled: DataFrame, id
                    text_column: str = "text") -> DataFrame:
     """(id, score, words): each row's probability of being toxic and what raised it.
 
-    ``labelled`` (text, toxic) trains the lexicon, on whole texts.  Null and
+    ``labelled`` (text, toxic) trains the lexicon, on whole texts; bound its
+    rows with ``label_sample``.  Null and
     empty texts get the base rate, as do texts without a lexicon word.  Null
     labels are ignored; without both labels there is no lexicon and all scores
     are equal.  Each input row gives one row, repeated or not.
@@ -185,6 +196,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = score_toxicity(spark, docs, docs.join(labels, "doc_id"))
+    scored = score_toxicity(spark, docs, docs.join(F.broadcast(label_sample(labels)), "doc_id"))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "words")

@@ -4,7 +4,8 @@ Centroids of balanced clusters are fitted on a bounded sample.  Every vector is
 written to the posting list of its nearest centroid, and near a boundary to
 further lists as well.  Centroids are found by best-first search in a graph of
 near centroids that each task holds in memory.  A query reads the lists whose
-centroids are not much farther than its nearest one.  How much farther is
+centroids are not much farther than its nearest one; the nearest list is read
+first, and its worst answer is what vectors of the other lists have to reach.  How much farther is
 measured on the table itself: some queries are answered from all vectors first,
 and the lists that hold their true neighbours set the reach of all others.
 
@@ -30,8 +31,8 @@ LIST_VECTORS = 1000             # aimed at, before replicas
 MAX_LISTS = 4096
 NEIGHBOURS = 16                 # of each centroid in the graph
 REPLICAS, REPLICA_RATIO = 4, 1.04
-PROBES, PROBE_RATIO = 256, 1.12     # at least; both grow until RECALL is reached
-MEASURED_QUERIES, RECALL = 256, 0.95
+PROBES, PROBE_RATIO = 256, 1.12     # to begin with; the reach is measured until RECALL is met
+MEASURED_QUERIES, RECALL = 256, 0.98
 BLOCK_VECTORS, BLOCK_QUERIES = 4000, 1000
 
 
@@ -110,8 +111,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _placed(vectors: DataFrame, graph, length: float | None, most: int, ratio: float) -> DataFrame:
-    """A row (list, id, vector) for each list within ``ratio`` of the nearest one."""
+def _placed(vectors: DataFrame, graph, length: float | None, most: int, ratio: float,
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """A row (list, id, vector) for each list within ``ratio`` of the nearest
+    one; ``keep`` names further columns of numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +125,12 @@ def _placed(vectors: DataFrame, graph, length: float | None, most: int, ratio: f
                     np.sqrt(np.maximum(length ** 2 - (x ** 2).sum(axis=1), 0))
                 found, apart = graph.value.nearest(np.column_stack((x, extra)), most)
                 row, rank = np.nonzero((found >= 0) & (apart <= ratio ** 2 * apart[:, :1] + 1e-12))
+                own = ["id", "vector", *keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[row, rank], pa.int64()), part.column("id").take(pa.array(row)),
-                     part.column("vector").take(pa.array(row))], ["list", "id", "vector"])
+                    [pa.array(found[row, rank], pa.int64()), *(part.column(c).take(pa.array(row)) for c in own)], ["list", *own])
 
-    return vectors.select("id", "vector").mapInArrow(run, "list bigint, id bigint, vector array<double>")
+    schema = ", ".join(["list bigint, id bigint, vector array<double>", *(f"{c} double" for c in keep)])
+    return vectors.select("id", "vector", *keep).mapInArrow(run, schema)
 
 
 def _true_neighbours(lists: DataFrame, asked: pa.Table, wanted: int) -> DataFrame:
@@ -174,13 +178,13 @@ def _reach(graph: CentroidGraph, lists: DataFrame, askers: DataFrame, wanted: in
         needed = np.sort([ratio[row[r.query], r.lists].min() for r in true])
         reach = needed[int(np.ceil(RECALL * len(needed))) - 1] if len(needed) else PROBE_RATIO
         if np.isfinite(reach) or probes >= len(graph.centroids):
-            return probes, max(PROBE_RATIO, float(reach) * (1 + 1e-9))
+            return probes, float(reach) * (1 + 1e-9)
         probes *= 2
 
 
 def _search_block(wanted: int):
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        ids = vectors.column("id").to_numpy()
+        ids, bound = vectors.column("id").to_numpy(), queries.column("least").to_numpy()
         x, q = _matrix(vectors.column("vector").combine_chunks()), _matrix(queries.column("vector").combine_chunks())
         out = []
         if len(x) and len(q):
@@ -188,10 +192,12 @@ def _search_block(wanted: int):
             ids, x = ids[order], x[order]
             rough = q @ x.T
             least = np.partition(rough, -wanted, axis=1)[:, -wanted] if len(ids) > wanted else rough.min(axis=1)
+            least = np.maximum(least, bound)
             slack = 1e-9 * (1 + np.abs(least))
             for k, query in enumerate(queries.column("id").to_pylist()):
                 near = np.flatnonzero(rough[k] >= least[k] - slack[k])
                 score = (x[near] * q[k]).sum(axis=1)    # equal for equal vectors
+                near, score = near[score >= bound[k]], score[score >= bound[k]]
                 best = np.argsort(-score, kind="stable")[:wanted]
                 out.append((np.full(len(best), query), ids[near[best]], score[best]))
         query, found, score = (np.concatenate(c) for c in zip(*out)) if out else ([], [], [])
@@ -200,6 +206,23 @@ def _search_block(wanted: int):
     return run
 
 
+def _search(ws: Workspace, lists: DataFrame, reads: DataFrame, wanted: int) -> DataFrame:
+    """(query, vec_id, score): the best vectors of each list that a query reads,
+    if they score ``least`` or more."""
+    reads = ws.store(reads, "probes")
+    # Long lists are read in blocks, each by a part of the queries at a time.
+    blocks = (lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_v"))
+                   .join(reads.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_q")), "list"))
+    blocks = F.broadcast(ws.store(blocks, "blocks"))    # at most MAX_LISTS rows
+    upto = lambda c: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(c) - 1))
+    one = (lists.join(blocks, "list").withColumn("v", F.pmod(F.xxhash64("id"), "n_v"))
+                .select("list", "v", upto("n_q").alias("q"), "id", "vector"))
+    two = (reads.join(blocks, "list").withColumn("q", F.pmod(F.xxhash64("id"), "n_q"))
+                .select("list", upto("n_v").alias("v"), "q", "id", "vector", "least"))
+    return (one.groupBy("list", "v", "q").cogroup(two.groupBy("list", "v", "q"))
+               .applyInArrow(_search_block(wanted), "query bigint, vec_id bigint, score double"))
+
+
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 20,
                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` nearest other vectors found.
@@ -247,19 +270,14 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
 
     lists = ws.store(_placed(every, graph, length, REPLICAS, REPLICA_RATIO), "posting_lists")
     probes, ratio = _reach(graph.value, lists, askers.where("id = asked"), k + 1)
-    reads = ws.store(_placed(askers.where("id = asked"), graph, None, probes, ratio), "probes")
-    # Long lists are read in blocks, each by a part of the queries at a time.
-    blocks = (lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_v"))
-                   .join(reads.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("n_q")), "list"))
-    blocks = F.broadcast(ws.store(blocks, "blocks"))    # at most MAX_LISTS rows
-    upto = lambda c: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(c) - 1))
-    one = (lists.join(blocks, "list").withColumn("v", F.pmod(F.xxhash64("id"), "n_v"))
-                .select("list", "v", upto("n_q").alias("q"), "id", "vector"))
-    two = (reads.join(blocks, "list").withColumn("q", F.pmod(F.xxhash64("id"), "n_q"))
-                .select("list", upto("n_v").alias("v"), "q", "id", "vector"))
-    near = (one.groupBy("list", "v", "q").cogroup(two.groupBy("list", "v", "q"))
-               .applyInArrow(_search_block(k + 1), "query bigint, vec_id bigint, score double"))
+    askers_once = askers.where("id = asked").select("id", "vector")
     by_query = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    anything = askers_once.withColumn("least", F.lit(float("-inf")))
+    first = _search(ws, lists, _placed(anything, graph, None, NEIGHBOURS, 1.0, ("least",)), k + 1)
+    first = (first.dropDuplicates(["query", "vec_id"]).withColumn("place", F.row_number().over(by_query)).where(F.col("place") == k + 1)
+                  .select(F.col("query").alias("id"), F.col("score").alias("least")))
+    bounded = ws.store(askers_once.join(first, "id", "left").fillna({"least": float("-inf")}), "bounded_queries")
+    near = _search(ws, lists, _placed(bounded, graph, None, probes, ratio, ("least",)), k + 1)
     best = (near.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
                 .withColumn("place", F.row_number().over(by_query)).where(F.col("place") <= k + 1).drop("place"))
     by_asker = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
