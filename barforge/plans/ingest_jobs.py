@@ -212,22 +212,45 @@ def backfill_load_range(spark: SparkSession, data_dir: str) -> DataFrame:
         before_load=lambda: _create_histories(spark, data_dir, storage))
 
 
+def _recorded_span(markets: DataFrame, recordings: DataFrame) -> tuple[str | None, str | None]:
+    """First and last date whose request path, of any market, has a recorded answer."""
+    at = F.to_date(F.substring_index("path", "/", -1))
+    days = (recordings.select("path", at.alias("date"))
+            .join(F.broadcast(markets), F.col("path") == responses.request_path(
+                F.col("locale"), F.col("market_path"), F.col("date")))
+            .agg(F.min("date").cast("string").alias("first"), F.max("date").cast("string").alias("last")).first())
+    return days.first, days.last
+
+
+def fetch_responses(spark: SparkSession, data_dir: str, start: str | None = None,
+                    end: str | None = None) -> DataFrame:
+    """Every answer to the requests of [start, end], stored as received.
+
+    The answers of api_recordings stand in for the network; by default the
+    dates that they cover are requested.
+    """
+    markets, recordings = read_table(spark, data_dir, "market_specs"), read_table(spark, data_dir, "api_recordings")
+    if start is None or end is None:
+        first, last = _recorded_span(markets, recordings)
+        start, end = start or first, end or last
+    if start is None or end is None:        # nothing is recorded
+        return spark.createDataFrame([], responses.FETCHED)
+    plan = responses.request_plan(markets, start, end)
+    return Workspace(spark).store(responses.replay_responses(plan, recordings), "received")
+
+
 def fetch_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch-up over the dates that api_recordings covers, with its recorded
     answers in place of the network."""
     ws = Workspace(spark)
     markets = read_table(spark, data_dir, "market_specs")
     recordings = read_table(spark, data_dir, "api_recordings")
-    at = F.to_date(F.substring_index("path", "/", -1))
-    days = (recordings.select("path", at.alias("date"))
-            .join(F.broadcast(markets), F.col("path") == responses.request_path(
-                F.col("locale"), F.col("market_path"), F.col("date")))
-            .agg(F.min("date").alias("first"), F.max("date").alias("last")).first())
+    first, last = _recorded_span(markets, recordings)
     day = lambda x: F.lit(x).cast("date")
     storage = ingest.Storage(raw_root=ws.path("raw"), rejects_path=ws.path("rejects"))
     return ingest.fetch_missing_days(
         spark, lambda plan: responses.replay_responses(plan, recordings), markets, storage,
-        day(days.first), day(days.last), ws, raise_on_failure=False,
+        day(first), day(last), ws, raise_on_failure=False,
         raw={m: read_raw(spark, data_dir, m) for m in MARKET_NAMES},
         before_load=lambda: _create_histories(spark, data_dir, storage))
 

@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from barforge.plans import ingest_jobs
 from barforge.schemas import RAW_COLUMNS, RAW_HISTORY_COLUMNS
 from barforge.sources import day_files, landing, raw_history, responses
 from tests.helpers import RESPONSE_DDL, body, golden_raw, golden_responses
@@ -110,6 +111,17 @@ def test_fetch_uses_bearer_token_and_keeps_it_out_of_rows(spark):
     assert all("made-up-token" not in (r.body or "") for r in fetched)
 
 
+def test_fetch_job_keeps_every_recorded_answer(spark, scratch):
+    """Recorded answers made up for the test: one day needs a repeat, one has none."""
+    path = "/v2/aggs/grouped/locale/us/market/stocks/2024-01-0"
+    recorded = [(path + "5", 1, 503, "busy"), (path + "5", 2, 200, "{}"), (path + "7", 1, 403, "no"), ("/other/2024-02-01", 1, 200, "{}")]
+    save = lambda rows, ddl, name: spark.createDataFrame(rows, ddl).write.parquet(f"{scratch}/{name}.parquet")
+    save(recorded, "path string, attempt int, status int, body string", "api_recordings")
+    responses.market_paths(spark).filter("market = 'stock'").write.parquet(f"{scratch}/market_specs.parquet")
+    got = sorted((r.date.day, r.attempt, r.status, r.body) for r in ingest_jobs.fetch_responses(spark, scratch).collect())
+    assert got == [(5, 1, 503, "busy"), (5, 2, 200, "{}"), *[(6, k, None, None) for k in range(1, 7)], (7, 1, 403, "no")]
+
+
 def test_day_file_lines_parse_good_bad_and_empty(spark):
     # a made-up bar record and corrupted variants of it
     good = json.dumps({"symbol": "AAA", "trading_volume": 1.0, "volume_weighted": None,
