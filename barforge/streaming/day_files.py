@@ -49,14 +49,21 @@ class DayFileIngest:
 # Files that arrive late are taken however old they are.
 MAX_FILE_AGE = "36500d"
 
+# Day files are small and many: a batch is bounded by what it holds, so that the
+# number of batches, which cost the same each, does not grow with the number of files.
+BATCH_BYTES = 256 << 20
+
 
 def day_file_line_stream(spark: SparkSession, root: str, *,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of day files as they arrive under ``root``, oldest files first."""
+    """Lines of day files as they arrive under ``root``, oldest files first.  A
+    batch takes ``BATCH_BYTES`` of files, or ``max_files_per_trigger`` files."""
     # Without a long age limit, the source passes over files older than a week.
     reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return file_lines(reader.load(files_glob(root)))
 
 

@@ -192,6 +192,15 @@ def test_day_file_stream_takes_each_file_once_across_restarts(spark, scratch):
         ("AAA", "2023-12-01"), ("AAA", "2024-01-02"), ("AAA", "2024-01-02")]
 
 
+def test_many_small_day_files_are_loaded_in_one_batch(spark, scratch):
+    src = f"{scratch}/incoming"
+    job = DayFileIngest(src, f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/ck")
+    for k in range(12):
+        _write_file(src, f"exports/stock/2024-01-02/bars-{k}.json", [_record(f"S{k}", "2024-01-02")], 1_700_000_000 + k)
+    assert run_day_file_ingest(spark, job).count() == 12
+    assert spark.read.parquet(job.batch_log).filter("state = 'done'").count() == 1
+
+
 def test_retried_batch_adds_only_what_is_missing(spark, scratch):
     src = f"{scratch}/incoming"
     job = DayFileIngest(src, f"{scratch}/raw", f"{scratch}/quarantine", f"{scratch}/ck")
