@@ -41,9 +41,10 @@ def incremental_run(raw: DataFrame, market: str, model: str, ws: Workspace, *,
     name = f"{run}_{market}_{model}_merged"
     bucket = None if model == "dates" else key
     if previous is None:
-        return ws.store(built, name, bucket_by=bucket)
+        return built            # stored already, bucketed on its key
     check_unique_keys(built, key)
-    return ws.store(merge_on_key(previous, built, key), name, bucket_by=bucket)
+    # Both tables are bucketed on the key, and so are their rows in the merged one.
+    return ws.store(merge_on_key(previous, built, key), name, bucket_by=bucket, clustered=True)
 
 
 def dates_with_new_rows(raw: DataFrame, cutoff) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 from barforge.operators import history
 from barforge.operators.facts import volume_fact
 from barforge.operators.marts import symbol_averages
+from barforge.operators.quality import unique_failures
+from barforge.operators.upsert import merge_on_key
 from barforge.plans.models import MarketModels
 from barforge.sources.tables import read_raw
 from barforge.workspace import Workspace
@@ -36,6 +38,12 @@ def test_fact_and_mart_join_bucketed_tables_without_shuffle(spark, no_auto_broad
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_fact_is_stored_by_bar_id_so_checks_and_merges_need_no_shuffle(spark, no_auto_broadcast):
+    m = MarketModels(golden_raw(spark), "stock", Workspace(spark))
+    assert "Exchange hashpartitioning" not in plan(unique_failures(m.fact, "stock_id"))
+    assert "Exchange hashpartitioning" not in plan(merge_on_key(m.fact, m.fact, "stock_id"))
+
+
 def test_reports_read_only_the_columns_they_use(spark, data_root):
     raw = read_raw(spark, f"{data_root}/sf0.001", "stock")
     p = plan(history.late_loaded_bars(raw, "stock"))
