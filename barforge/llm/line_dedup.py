@@ -110,7 +110,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, id_column: str =
     kept = F.array_join(F.filter(
         F.split(F.col(text_column), "\n"),
         lambda line, k: ~F.exists("_cut", lambda r: (r["low"] <= k) & (k <= r["high"]))), "\n")
-    marked = docs.join(ws.store(ranges, "cuts"), F.col(id_column) == F.col("_cut_id"), "left")
+    # The cuts grow with the texts: the join is the same at every size, instead of a broadcast as long as they are few.
+    marked = docs.join(ws.store(ranges, "cuts").hint("merge"), F.col(id_column) == F.col("_cut_id"), "left")
     return marked.select(
         *[F.when(F.col("_cut").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_column else F.col(c)
           for c in docs.columns if c != "n_lines_removed"],

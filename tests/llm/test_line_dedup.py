@@ -50,3 +50,9 @@ def test_whole_passages_between_unrelated_lines_go(spark):
         want |= {2 * k: "\n".join(first), 2 * k + 1: "\n".join(before + after)}
     out = remove_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in out.collect()} == want
+
+
+def test_texts_join_their_cuts_in_the_same_way_at_every_size(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    plan = remove_repeated_lines(spark, docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
