@@ -20,6 +20,13 @@ def test_unique_reports_each_repeated_value_once(spark):
     assert [tuple(r) for r in quality.unique_failures(df, "c").collect()] == [("a", 3)]
 
 
+def test_repeated_values_shuffle_hashes_and_find_what_unique_finds(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "c string")
+    assert [tuple(r) for r in quality.repeated_values(df, "c").collect()] == [("a", 3)]
+    none = quality.repeated_values(df.filter("c = 'b'"), "c")
+    assert none.collect() == [] and none.schema == quality.unique_failures(df, "c").schema
+
+
 def test_relationships_count_child_rows_without_parent(spark):
     child = spark.createDataFrame([("d1",), ("d2",), ("d2",), (None,)], "c string")
     parent = spark.createDataFrame([("d1",)], "p string")
