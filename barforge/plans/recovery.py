@@ -7,7 +7,6 @@ are, so a second run finds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +68,15 @@ def keep_bad_lines(parsed: DataFrame, path: str) -> None:
 
 
 def recover_lost_bars(spark: SparkSession, responses: DataFrame, lines: DataFrame, markets: DataFrame,
-                      storage: Storage, ws: Workspace, *, raw: dict[str, DataFrame], raise_on_failure: bool = True,
-                      before_load: Callable[[], None] | None = None) -> DataFrame:
+                      storage: Storage, ws: Workspace, *, raw: dict[str, DataFrame],
+                      raise_on_failure: bool = True) -> DataFrame:
     """Append every lost bar to its market's raw history and bring the models
     up to date; one row per recovered bar.
 
     ``responses`` are saved API responses and ``lines`` those of exported day
     files.  Where both hold a bar, the file's record counts, and of several the
     latest.  Unusable responses and unreadable lines are stored with a reason.
-    ``raw`` and ``before_load`` are those of
-    :func:`~barforge.plans.ingest.backfill_load_range`.
+    ``raw`` is that of :func:`~barforge.plans.ingest.backfill_load_range`.
     """
     path = F.col("path")
     exported = lines.filter(path.startswith("exports/")).select(
@@ -96,5 +94,5 @@ def recover_lost_bars(spark: SparkSession, responses: DataFrame, lines: DataFram
             raw_history.append_day(lost.filter(F.col("market") == market), storage.raw(market))
 
     load_and_update(spark, lost.select("market", "date").distinct(), load, storage, ws, raw=raw,
-                    raise_on_failure=raise_on_failure, before_load=before_load)
+                    raise_on_failure=raise_on_failure)
     return lost.select("market", "date", "symbol", "source", *VALUES)

@@ -60,6 +60,23 @@ def test_daily_load_rerun_changes_nothing(spark, scratch):
     assert len(before) == 2
 
 
+def test_load_copies_only_its_own_date_of_a_history_stored_elsewhere(spark, scratch):
+    day = dt.date(2023, 11, 21)
+    old = golden_raw(spark).withColumn("volume_weighted", F.lit(1.0))
+    old = old.unionByName(old.limit(1).withColumn("date", F.lit(None).cast("date"))).localCheckpoint()
+    base = {"stock": old, "forex": old.limit(0), "crypto": old.limit(0)}
+    storage = ingest.Storage(raw_root=f"{scratch}/raw", rejects_path=f"{scratch}/rejects", base=base)
+    want = _table(old.filter(~F.col("date").eqNullSafe(F.lit(day))).unionByName(golden_raw(spark).filter(F.col("date") == day))
+                  .drop("extracted_at"))
+    for _ in range(2):
+        summary = ingest.daily_market_load(spark, golden_responses(spark), responses.market_paths(spark), storage,
+                                           day.isoformat(), Workspace(spark), raise_on_failure=False)
+        assert _table(storage.history(spark, "stock").select(old.columns).drop("extracted_at")) == want
+        assert {os.path.basename(p) for p in glob.glob(f"{storage.raw('stock')}/date=*")} == {"date=2023-11-21"}
+        # the row without a date fails a test of the stock models
+        assert {r.market: r.quality for r in summary.collect()} == {"stock": "fail", "forex": "pass", "crypto": "pass"}
+
+
 def test_backfill_loads_missing_days_once_and_resumes(spark, scratch):
     saved = golden_responses(spark)
     storage = ingest.Storage(raw_root=f"{scratch}/raw", rejects_path=f"{scratch}/rejects")
