@@ -44,6 +44,13 @@ def test_fact_is_stored_by_bar_id_so_checks_and_merges_need_no_shuffle(spark, no
     assert "Exchange hashpartitioning" not in plan(merge_on_key(m.fact, m.fact, "stock_id"))
 
 
+def test_fact_compares_whole_rows_only_if_an_id_repeats(spark):
+    m = MarketModels(golden_raw(spark), "stock", Workspace(spark))
+    assert "Aggregate" not in plan(volume_fact(m.staged, m.dates.localCheckpoint(), m.prices, "stock"))
+    twice = m.staged.unionByName(m.staged)
+    assert volume_fact(twice, m.dates, m.prices, "stock").count() == 5
+
+
 def test_reports_read_only_the_columns_they_use(spark, data_root):
     raw = read_raw(spark, f"{data_root}/sf0.001", "stock")
     p = plan(history.late_loaded_bars(raw, "stock"))
