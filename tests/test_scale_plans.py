@@ -10,7 +10,7 @@ from barforge.operators.quality import unique_failures
 from barforge.operators.upsert import merge_on_key
 from barforge.plans.models import MarketModels
 from barforge.sources.tables import read_raw
-from barforge.workspace import Workspace
+from barforge.workspace import Workspace, sorted_buckets
 from tests.helpers import golden_raw
 
 
@@ -44,6 +44,17 @@ def test_fact_is_stored_by_bar_id_so_checks_and_merges_need_no_shuffle(spark, no
     assert "Exchange hashpartitioning" not in plan(merge_on_key(m.fact, m.fact, "stock_id"))
 
 
+def test_fact_merges_stored_tables_in_their_order(spark, no_auto_broadcast):
+    m = MarketModels(golden_raw(spark), "stock", Workspace(spark))
+    staged, dates, prices = m.staged, m.dates, m.prices
+    setting = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+    before = spark.conf.get(setting)
+    with sorted_buckets(spark):
+        fact = plan(volume_fact(staged, dates, prices, "stock"))
+    assert "SortMergeJoin" in fact and "Sort [" not in fact
+    assert spark.conf.get(setting) == before
+
+
 def test_fact_compares_whole_rows_only_if_an_id_repeats(spark):
     m = MarketModels(golden_raw(spark), "stock", Workspace(spark))
     assert "Aggregate" not in plan(volume_fact(m.staged, m.dates.localCheckpoint(), m.prices, "stock"))
