@@ -8,7 +8,9 @@ from barforge.operators.facts import volume_fact
 from barforge.operators.marts import symbol_averages
 from barforge.operators.quality import unique_failures
 from barforge.operators.upsert import merge_on_key
+from barforge.markets import market_spec
 from barforge.plans.models import MarketModels
+from barforge.plans.stored_models import by_date, keyed_bars
 from barforge.sources.tables import read_raw
 from barforge.workspace import Workspace, sorted_buckets
 from tests.helpers import golden_raw
@@ -62,6 +64,14 @@ def test_fact_compares_whole_rows_only_if_an_id_repeats(spark):
     assert volume_fact(twice, m.dates, m.prices, "stock").count() == 5
 
 
+def test_stored_bars_get_their_ids_after_they_moved(spark):
+    raw, stock = golden_raw(spark), market_spec("stock")
+    moved = keyed_bars(raw, stock, Workspace(spark), by_date)
+    after, before = plan(moved).split("rangepartitioning")
+    assert "prestage," in after and "prestage," not in before
+    assert sorted(map(str, moved.collect())) == sorted(map(str, keyed_bars(raw, stock, Workspace(spark)).collect()))
+
+
 def test_reports_read_only_the_columns_they_use(spark, data_root):
     raw = read_raw(spark, f"{data_root}/sf0.001", "stock")
     p = plan(history.late_loaded_bars(raw, "stock"))
