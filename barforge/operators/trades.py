@@ -28,15 +28,15 @@ def daily_bars(trades: DataFrame, market: str) -> DataFrame:
     timestamp is the date's midnight UTC and its request id names the market
     and day.  Trades with a NULL in a used column are ignored.
 
-    Every aggregate (``min_by``/``max_by`` included) is partial per task, so a
-    very active symbol-day is reduced before the shuffle.
+    Every aggregate is partial per task, so a very active symbol-day is reduced
+    before the shuffle.  The first and last trade carry their price themselves.
     """
     t = trades.select(*TRADE_COLUMNS).where(" and ".join(f"{c} is not null" for c in TRADE_COLUMNS))
     order = F.struct("ts", "seq", "price")
     bars = (t.withColumn("date", F.to_date("ts"))
             .groupBy("symbol", "date")
-            .agg(F.min_by("price", order).alias("open_price"),
-                 F.max_by("price", order).alias("close_price"),
+            .agg(F.min(order)["price"].alias("open_price"),
+                 F.max(order)["price"].alias("close_price"),
                  F.min("price").alias("lowest_price"),
                  F.max("price").alias("highest_price"),
                  F.count(F.lit(1)).cast("double").alias("number_of_transaction"),

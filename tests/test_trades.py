@@ -45,3 +45,10 @@ def test_daily_bars_match_a_brute_force_roll_up(spark):
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9
         assert got[k][2:] == want[k][2:], k
+
+
+def test_roll_up_moves_the_first_and_last_price_only_with_their_trades(spark):
+    df = spark.createDataFrame([("S1", dt.datetime(2024, 1, 2), 1, 150.0, 1)],
+                               "symbol string, ts timestamp_ntz, seq long, price double, size long")
+    plan = daily_bars(df, "stock")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(struct(" in plan and "min_by" not in plan and "max_by" not in plan
